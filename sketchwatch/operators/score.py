@@ -123,6 +123,35 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], *, rank_col: s
             .drop("_pid", "_pos", "_shift"))
 
 
+def running_totals(df: DataFrame, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``<v>_run``: the sum of ``v`` over this row and all rows before it in
+    ``order`` (which must be unique), across the whole DataFrame.
+
+    Rows are range-partitioned on ``order``; each partition's totals (one row per
+    partition) give its starting offsets, and sums inside a partition run over
+    at most about ``RANK_ROWS_PER_PARTITION`` rows.
+    """
+    spark = df.sparkSession
+    total = df.count()
+    parts = max(1, math.ceil(total / RANK_ROWS_PER_PARTITION))
+    ranged = checkpoint_reliably(df.repartitionByRange(parts, *order)
+                                 .withColumn("_pid", F.spark_partition_id()))
+    sums = ranged.groupBy("_pid").agg(*[F.sum(v).alias(v) for v in values]).collect()
+    offsets, acc = [], {v: 0 for v in values}
+    for r in sorted(sums, key=lambda r: r["_pid"]):
+        offsets.append((r["_pid"], *[acc[v] for v in values]))
+        for v in values:
+            acc[v] += r[v] or 0
+    off_schema = T.StructType([T.StructField("_pid", T.IntegerType())]
+                              + [T.StructField(f"_off_{v}", df.schema[v].dataType) for v in values])
+    off_df = spark.createDataFrame(offsets, off_schema)
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranked_join(ranged, off_df, ["_pid"])
+    for v in values:
+        out = out.withColumn(f"{v}_run", F.sum(v).over(w) + F.col(f"_off_{v}"))
+    return out.drop("_pid", *[f"_off_{v}" for v in values])
+
+
 def ranked_join(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
     """Join a small lookup table whose row count is bounded by the partition count."""
     return big.join(F.broadcast(small), on=on, how="inner")

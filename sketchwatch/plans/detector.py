@@ -109,12 +109,23 @@ class DetectorTables:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
     def staged(self, epoch: int) -> str:
         return f"{self.root}/staged/epoch={epoch}"
 
 
 Sink = Callable[[DataFrame, dict, int], None]
 
+BATCH_LOG_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("n_monitor", T.LongType()),
+    T.StructField("n_updates", T.LongType()),
+])
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("detect_seq", T.LongType()),
     T.StructField("batch_id", T.LongType()),
@@ -168,7 +179,10 @@ class Detector:
         cfg, spark = self.config, self.spark
         bcol, rcol = cfg.batch_col, cfg.role_col
         staged_path = self.tables.staged(epoch)
-        (rows.dropDuplicates(list(cfg.id_cols))
+        # Range partitioning on (batch, id) keeps each batch in few files and
+        # splits a hot batch over many tasks; copies of an id share its batch.
+        keys = [bcol, *cfg.id_cols]
+        (rows.repartitionByRange(*keys).dropDuplicates(keys)
          .write.mode("overwrite").partitionBy(bcol).parquet(staged_path))
         staged = spark.read.parquet(staged_path).withColumn(bcol, F.col(bcol).cast("bigint"))
         counts: dict[int, dict[str, int]] = {}
@@ -185,7 +199,7 @@ class Detector:
             train_grams = keyed_products(train, features=cfg.features, width=cfg.width,
                                          key=bcol, normalize=True)
 
-        versions, bases, seqs, untrained, metrics = [], {}, {}, [], {}
+        versions, bases, seqs, untrained, metrics, log = [], {}, {}, [], {}, []
         for b in batches:
             t0 = time.perf_counter()
             n_train = counts[b].get(TRAIN, 0)
@@ -207,10 +221,13 @@ class Detector:
                 versions.append(model)
             if b in metrics:
                 metrics[b][4] = time.perf_counter() - t0
+            log.append((b, n_train, n_mon, model.n_updates))
 
         t_out = time.perf_counter()
         if bases:
-            self._write_results(monitor.where(F.col(bcol).isin(list(bases))), bases, seqs, epoch)
+            seq_counts = {int(v[0]): (int(v[2] - v[3]), int(v[3])) for v in metrics.values()}
+            self._write_results(monitor.where(F.col(bcol).isin(list(bases))), bases, seqs,
+                                seq_counts, epoch)
         if untrained:
             _overwrite_partitions(
                 monitor.where(F.col(bcol).isin(untrained)).withColumn("reason", F.lit(UNTRAINED)),
@@ -219,6 +236,8 @@ class Detector:
         if self.after_outputs is not None:
             self.after_outputs(epoch, batches)
         write_versions(spark, versions, cfg.run_name, self.tables.models)
+        _overwrite_partitions(spark.createDataFrame(log, BATCH_LOG_SCHEMA).coalesce(1),
+                              self.tables.batches, "batch_id")
         if metrics:
             total = sum(v[2] for v in metrics.values())
             rows_m = [(v[0], v[1], v[2], v[3], v[4] + out_seconds * v[2] / total)
@@ -292,7 +311,8 @@ class Detector:
         return model, n - n_normal
 
     # -- outputs ---------------------------------------------------------------------
-    def _write_results(self, monitor: DataFrame, bases: dict, seqs: dict, epoch: int) -> None:
+    def _write_results(self, monitor: DataFrame, bases: dict, seqs: dict, seq_counts: dict,
+                       epoch: int) -> None:
         cfg, spark = self.config, self.spark
         scored = residual_score(monitor, bases, features=cfg.features, width=cfg.width,
                                 key=cfg.batch_col)
@@ -305,19 +325,32 @@ class Detector:
             scored = percentage_split(scored, cfg.fraction, keys=[cfg.batch_col],
                                       tie_break=list(cfg.id_cols),
                                       max_group_rows=cfg.max_window_group_rows)
-        _overwrite_partitions(scored.drop(cfg.role_col), self.tables.results, cfg.batch_col)
+        scored = scored.drop(cfg.role_col).repartitionByRange(cfg.batch_col, *cfg.id_cols)
+        _overwrite_partitions(scored, self.tables.results, cfg.batch_col)
         if self.sinks:
             written = (spark.read.parquet(self.tables.results)
                        .withColumn(cfg.batch_col, F.col(cfg.batch_col).cast("bigint"))
                        .where(F.col(cfg.batch_col).isin(list(bases))))
             for sink in self.sinks:
-                sink(written, seqs, epoch)
+                sink(written, seq_counts, epoch)
 
 
 def read_results(spark: SparkSession, tables: DetectorTables, batch_col: str = "batch_id") -> DataFrame:
     return spark.read.parquet(tables.results).withColumn(batch_col, F.col(batch_col).cast("bigint"))
 
 
+def training_log(spark: SparkSession, tables: DetectorTables) -> DataFrame:
+    """Per batch that folded training rows: its row count, update count, the
+    leading eigenvalues of the decomposed matrix and the squared mass of the new sketch."""
+    log = (spark.read.parquet(tables.batches).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+           .where(F.col("n_train") > 0))
+    versions = read_versions(spark, tables.models)
+    return log.join(versions.select("batch_id", "l", "eigenvalues", "state"), "batch_id").select(
+        "batch_id", F.col("n_train").alias("n_rows"), "n_updates",
+        F.slice("eigenvalues", 1, F.col("l")).alias("eigenvalues"),
+        F.aggregate(F.flatten("state"), F.lit(0.0), lambda a, x: a + x * x).alias("sketch_trace"))
+
+
 def read_metrics(spark: SparkSession, tables: DetectorTables) -> DataFrame:
     """Metrics with the running mean of durations over this and earlier batches.
 

@@ -9,15 +9,22 @@ results read back from there.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.vectors import hour_bucket, l2_normalize, normalized_role
 from ..operators.gram import keyed_products, gram_long
 from ..operators.iterative import subspace_eigenpairs
-from ..operators.score import residual_score, threshold_split, percentage_split
+from ..operators.labels import auc, best_f1_threshold, labelled_scores, precision_recall_at
+from ..operators.reports import (alert_streaks, approx_quantiles, daily_host_summary, duplicate_ids,
+                                 late_arrivals, outlier_rates, score_buckets, threshold_counts,
+                                 top_scores, trailing_means)
+from ..operators.score import (approx_percentage_split, percentage_split, rank_within, residual_score,
+                               threshold_split, top_residual_features)
 from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, top_eigenpairs
 from ..sources.models import require_in_force, versions_in_force, load_in_force
 from ..sources.points import TELEMETRY_WIDTH, invalid_reason, table, valid_points, valid_feature_rows
@@ -152,6 +159,14 @@ def sketch_projector(spark: SparkSession, folder: str, update: str = "determinis
     return _square(model.projector(), "projector", spark, {"sketch_gram": model.sketch_gram()})
 
 
+def randomized_projector(spark: SparkSession, folder: str) -> DataFrame:
+    return sketch_projector(spark, folder, "randomized")
+
+
+def distributed_projector(spark: SparkSession, folder: str) -> DataFrame:
+    return sketch_projector(spark, folder, "distributed")
+
+
 def sketch_error_bound(spark: SparkSession, folder: str) -> DataFrame:
     """After each training batch: spectrum of ``A'A - S'S`` against ``trace(A'A) / l``."""
     out = []
@@ -188,22 +203,30 @@ def saved_model(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) ->
     return require_in_force(table(spark, folder, "saved_models"), run_name)
 
 
-def scores_with_saved_model(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) -> DataFrame:
-    """Every valid reading scored against the run's model in force."""
+def _saved_scored(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) -> DataFrame:
     model = saved_model(spark, folder, run_name)
     pts = valid_feature_rows(points(spark, folder))
     return residual_score(pts, model.basis, width=WIDTH)
 
 
-def split_with_saved_model(spark: SparkSession, folder: str, threshold: float = SAVED_MODEL_THRESHOLD) -> DataFrame:
-    return threshold_split(scores_with_saved_model(spark, folder), threshold)
+def scores_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid reading scored against the model in force of the fleet run."""
+    return _saved_scored(spark, folder).select("point_id", "score")
 
 
-def percentage_with_saved_model(spark: SparkSession, folder: str, fraction: float = PERCENTAGE) -> DataFrame:
+def split_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved-model scores flagged at the threshold (a score equal to it is an outlier)."""
+    return threshold_split(_saved_scored(spark, folder), SAVED_MODEL_THRESHOLD).select(
+        "point_id", "score", "is_outlier")
+
+
+def percentage_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved-model scores of monitor rows; the top share of each batch flagged by exact rank."""
     model = saved_model(spark, folder)
     pts = valid_feature_rows(points(spark, folder), role="monitor")
     scored = residual_score(pts, model.basis, width=WIDTH)
-    return percentage_split(scored, fraction, keys=["batch_id"], tie_break=["point_id"])
+    return percentage_split(scored, PERCENTAGE, keys=["batch_id"], tie_break=["point_id"]).select(
+        "point_id", "batch_id", "score", "score_rank", "is_outlier")
 
 
 def accepted_rows(spark: SparkSession, folder: str, batch_id: int = 40,
@@ -248,6 +271,10 @@ def frozen_scores(spark: SparkSession, folder: str, threshold: float = REPLAY_TH
     return threshold_split(scored, threshold)
 
 
+def frozen_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return frozen_scores(spark, folder).select("point_id", "batch_id", "score", "is_outlier")
+
+
 # -- replay ------------------------------------------------------------------------------
 
 def replay_detector(spark: SparkSession, folder: str, *, update: str = "deterministic",
@@ -305,3 +332,198 @@ def resume_replay(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) -
 def replay_metrics(spark: SparkSession, folder: str) -> DataFrame:
     _, tables = replay_detector(spark, folder, run_name="replay-metrics")
     return read_metrics(spark, tables)
+
+
+# -- reports on the frozen model -------------------------------------------------------------
+
+SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
+QUANTILES = (0.5, 0.9, 0.99)
+LABEL_FRACTIONS = (0.01, 0.02, 0.05, 0.1, 0.2)
+TRAIN_FLAG_SHARE = 0.01
+
+
+def top_outliers(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    return top_scores(frozen_scores(spark, folder), n).select(
+        "rank", "point_id", "batch_id", "host", "score")
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return score_buckets(frozen_scores(spark, folder))
+
+
+def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_quantiles(frozen_scores(spark, folder), QUANTILES)
+
+
+def approx_percentage(spark: SparkSession, folder: str, fraction: float = PERCENTAGE) -> DataFrame:
+    scored = frozen_scores(spark, folder).drop("is_outlier")
+    return approx_percentage_split(scored, fraction, keys=["batch_id"]).select(
+        "point_id", "batch_id", "score", "is_outlier")
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return threshold_counts(frozen_scores(spark, folder), SWEEP_THRESHOLDS)
+
+
+def residual_top_features(spark: SparkSession, folder: str) -> DataFrame:
+    scored = frozen_scores(spark, folder, keep_residuals=True).where(F.col("is_outlier"))
+    return top_residual_features(scored.select("point_id", "residual")).select(
+        "point_id", "rank", "feature_idx", "residual")
+
+
+def score_drift_trend(spark: SparkSession, folder: str, window: int = 4) -> DataFrame:
+    per = frozen_scores(spark, folder).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("mean_score"))
+    return trailing_means(per, "mean_score", window)
+
+
+def host_score_summary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_host_summary(frozen_scores(spark, folder), REPLAY_THRESHOLD)
+
+
+def threshold_for_rate(spark: SparkSession, folder: str, share: float = TRAIN_FLAG_SHARE) -> DataFrame:
+    """Threshold that flags ``share`` of the trusted training readings of the first
+    day, and the share of monitored readings it flags."""
+    model = frozen_model(spark, folder)
+    train = (valid_points(points(spark, folder), role="train")
+             .where(F.col("batch_id").isin(*FROZEN_TRAIN_BATCHES)))
+    tscores = residual_score(train, model.basis, width=WIDTH)
+    n = tscores.count()
+    rank = math.ceil(n * (1.0 - share))
+    ranked = rank_within(tscores.withColumn("_all", F.lit(0)), ["_all"], ["score", "point_id"],
+                         rank_col="_rank")
+    thr = ranked.where(F.col("_rank") == rank - 1).select("score").first()[0]
+    train_share = tscores.where(F.col("score") >= thr).count() / n
+    mon = frozen_scores(spark, folder)
+    m = mon.agg(F.count(F.lit(1)), F.sum((F.col("score") >= thr).cast("long"))).first()
+    return spark.createDataFrame([(n, float(thr), train_share, (m[1] or 0) / m[0] if m[0] else None)],
+                                 "n_train bigint, threshold double, train_share double, monitor_share double")
+
+
+# -- labels ----------------------------------------------------------------------------
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "point_labels")
+
+
+def labelled_frozen(spark: SparkSession, folder: str) -> DataFrame:
+    return labelled_scores(frozen_scores(spark, folder), labels(spark, folder))
+
+
+def auc_of_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return auc(labelled_frozen(spark, folder))
+
+
+def precision_recall(spark: SparkSession, folder: str) -> DataFrame:
+    return precision_recall_at(labelled_frozen(spark, folder), LABEL_FRACTIONS)
+
+
+def calibrated_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    return best_f1_threshold(labelled_frozen(spark, folder))
+
+
+# -- reports on the replay ------------------------------------------------------------------
+
+def replay_rates_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return outlier_rates(replay(spark, folder), "batch_id").select(
+        "batch_id", "n_rows", "n_outliers", "outlier_rate", "mean_score")
+
+
+def _replay_with_rows(spark: SparkSession, folder: str) -> DataFrame:
+    res, _ = replay_detector(spark, folder)
+    return res
+
+
+def replay_rates_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    return outlier_rates(_replay_with_rows(spark, folder), "host").select(
+        "host", "n_rows", "n_outliers", "outlier_rate", "max_score")
+
+
+def host_alert_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return alert_streaks(_replay_with_rows(spark, folder)).select(
+        "host", "first_point_id", "last_point_id", "start_at", "end_at", "n_points", "max_score")
+
+
+def compare_update_modes(spark: SparkSession, folder: str) -> DataFrame:
+    sketch = replay(spark, folder).select("point_id", F.col("score").alias("score_sketch"),
+                                          F.col("is_outlier").alias("v_sketch"))
+    exact = replay_exact(spark, folder).select("point_id", F.col("score").alias("score_exact"),
+                                               F.col("is_outlier").alias("v_exact"))
+    both = sketch.join(exact, "point_id", "inner")
+    return both.select("point_id", "score_sketch", "score_exact",
+                       (F.col("score_sketch") - F.col("score_exact")).alias("diff"),
+                       (F.col("v_sketch") == F.col("v_exact")).alias("same_verdict"))
+
+
+def upsert_replayed_results(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
+    """Merge the batch outputs of a replay into a results table keyed by point_id,
+    every batch delivered ``deliveries`` times; a later delivery replaces an
+    earlier one, so the table holds each reading once however often it arrives."""
+    res, tables = replay_detector(spark, folder, run_name="replay-upsert")
+    cols = ["point_id", "batch_id", "score", "is_outlier"]
+    # Delivery d of batch b gets sequence number b * deliveries + d.
+    delivered = res.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(deliveries - 1))).alias("_d"))
+    delivered = delivered.withColumn("_seq", F.col("batch_id") * deliveries + F.col("_d")).drop("_d")
+    merged_path = f"{tables.root}/merged"
+    merge_by_key(None, delivered, "point_id", "_seq").drop("_seq") \
+        .write.mode("overwrite").parquet(merged_path)
+    return spark.read.parquet(merged_path)
+
+
+def merge_by_key(current: DataFrame | None, delivery: DataFrame, key: str, seq: str) -> DataFrame:
+    """Upsert: keep, per key, the row of the latest delivery sequence number."""
+    if current is None:
+        both = delivery
+    else:
+        both = current.unionByName(delivery)
+    w = Window.partitionBy(key).orderBy(F.col(seq).desc())
+    return both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+# -- quality of the typed feed ------------------------------------------------------------
+
+def validate_feed(spark: SparkSession, folder: str) -> DataFrame:
+    once = points(spark, folder).dropDuplicates(["point_id"])
+    return (once.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
+            .select("point_id", "batch_id", "reason"))
+
+
+def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_ids(points(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    once = points(spark, folder).dropDuplicates(["point_id"])
+    return late_arrivals(once, SPAN_START_MICROS, BATCH_SECONDS)
+
+
+def untrained_monitor_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitored readings of batches before the first batch with valid training rows."""
+    valid = valid_points(points(spark, folder))
+    first = valid.where(F.col("role") == "train").agg(F.min("batch_id")).first()[0]
+    mon = valid.where(F.col("role") == "monitor")
+    if first is not None:
+        mon = mon.where(F.col("batch_id") < first)
+    return mon.select("point_id", "batch_id", F.lit("untrained").alias("reason"))
+
+
+# -- timing ---------------------------------------------------------------------------
+
+def latency_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds per monitored batch and rows per second for each update mode, in
+    threshold and in percentage mode, measured on full replays of the feed."""
+    import time
+    runs = [(u, m) for u in ("exact", "deterministic", "randomized") for m in ("threshold", "percentage")]
+    runs.append(("distributed", "threshold"))
+    out = []
+    for update, method in runs:
+        t0 = time.perf_counter()
+        kw = dict(threshold=REPLAY_THRESHOLD) if method == "threshold" else dict(threshold=None, fraction=PERCENTAGE)
+        _, tables = replay_detector(spark, folder, update=update, run_name=f"bench-{update}-{method}", **kw)
+        wall = time.perf_counter() - t0
+        m = read_metrics(spark, tables).agg(F.count(F.lit(1)), F.sum("n_rows"), F.sum("duration_s")).first()
+        n_batches, n_rows, busy = int(m[0]), int(m[1] or 0), float(m[2] or 0.0)
+        out.append((update, method, n_batches, n_rows, wall, busy / n_batches if n_batches else None,
+                    n_rows / busy if busy else None))
+    return spark.createDataFrame(out, "update string, method string, n_batches bigint, n_rows bigint, "
+                                      "wall_seconds double, seconds_per_batch double, rows_per_second double")

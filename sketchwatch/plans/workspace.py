@@ -73,3 +73,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def ensure_local_parent(path: str) -> None:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+
+
+def mark_empty_output(spark: SparkSession, path: str) -> None:
+    """Create an output folder holding only a ``_SUCCESS`` marker: an output that
+    exists and has no rows. A metadata call on the filesystem, not a Spark job."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    fs.mkdirs(folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"), True).close()

@@ -110,3 +110,44 @@ def replay(df: pd.DataFrame, *, m: int, k: int, l: int, threshold=None, fraction
                             "score_rank": None if ranks[i] is None else int(ranks[i])})
             model.fold(unit(x[~out_mask]))
     return out, model
+
+
+NUMBER = __import__("re").compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+NONFINITE = __import__("re").compile(r"[+-]?(nan|inf|infinity)", __import__("re").I)
+
+
+def parse_line(value: str, width: int):
+    """(features, reason) for a stored line; (None, 'blank') for blank lines."""
+    text = value.strip(" \t\r\n")
+    if text == "":
+        return None, "blank"
+    toks = __import__("re").split(r"[ \t\r\n]+", text)
+    if any(NONFINITE.fullmatch(t) or (NUMBER.fullmatch(t) and not math.isfinite(float(t)))
+           for t in toks):
+        return None, "not_finite"
+    if any(not NUMBER.fullmatch(t) for t in toks):
+        return None, "not_a_number"
+    if len(toks) != width:
+        return None, "wrong_width"
+    return np.array([float(t) for t in toks]), None
+
+
+def first_deliveries(lines: pd.DataFrame) -> pd.DataFrame:
+    first = lines.groupby("file_path")["landed_at"].transform("min")
+    return lines[lines["landed_at"] == first].drop_duplicates(["file_path", "line_no"])
+
+
+SPAN_START = pd.Timestamp("2025-06-02 00:00:00", tz="UTC")
+
+
+def landing_points(lines: pd.DataFrame, width: int = 16) -> pd.DataFrame:
+    """Valid first-delivered lines with hourly batch numbers, as a replay table."""
+    first = first_deliveries(lines).copy()
+    parsed = first["value"].map(lambda v: parse_line(v, width))
+    first["features"] = parsed.map(lambda p: p[0])
+    first["reason"] = parsed.map(lambda p: p[1])
+    ok = first[first["reason"].isna()].copy()
+    ok["batch_id"] = ((ok["landed_at"] - SPAN_START) // pd.Timedelta(hours=1)).astype(int)
+    ok["role"] = ok["folder"]
+    ok["key"] = list(zip(ok["file_path"], ok["line_no"]))
+    return ok
