@@ -12,11 +12,14 @@ the tasks and only the ``m x m`` Gram matrix of the normal rows comes back.
 Outputs of all batches of the micro-batch are then written in one job, scored
 with the basis each batch saw, and the model versions are committed last:
 
-1. stage the rows, partitioned by batch (cuts lineage, prunes per batch);
+1. de-duplicate and cache the rows (a large micro-batch over many batches is
+   instead staged as a table partitioned by batch, so each pass reads only its
+   batch);
 2. one pass for the Gram matrices of every batch's training rows;
 3. per batch, one pass for the Gram matrix of its normal monitor rows;
-4. one pass writing scored results (and sinks), partitioned by batch;
-5. commit the model versions and batch metrics.
+4. one pass writing scored results (and sinks), partitioned by batch, and the
+   batch log with per-batch counts and timings;
+5. commit the model versions.
 
 A micro-batch that is run again after a failure reloads the newest committed
 model older than its first batch and overwrites its own outputs, so replays
@@ -25,11 +28,12 @@ give the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field, replace
 from typing import Callable
 
-import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,10 +101,6 @@ class DetectorTables:
     def models(self) -> str:
         return f"{self.root}/models"
 
-    @property
-    def metrics(self) -> str:
-        return f"{self.root}/metrics"
-
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -119,21 +119,35 @@ class DetectorTables:
 
 Sink = Callable[[DataFrame, dict, int], None]
 
+# One row per data batch: its rows by role, the update count after it, and for
+# monitored batches the sequence number, outliers and seconds spent.
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_train", T.LongType()),
     T.StructField("n_monitor", T.LongType()),
     T.StructField("n_updates", T.LongType()),
-])
-
-METRICS_SCHEMA = T.StructType([
     T.StructField("detect_seq", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("n_rows", T.LongType()),
     T.StructField("n_outliers", T.LongType()),
     T.StructField("duration_s", T.DoubleType()),
 ])
 
+# Micro-batches with more rows than this, over several batches, are staged as
+# a table partitioned by batch instead of being cached.
+STAGE_MIN_ROWS = 5_000_000
+
+# Rows per task when writing outputs.
+ROWS_PER_WRITE_TASK = 1_000_000
+
+
+def _spread(df: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:
+    """Partition for writing: one task for small outputs; otherwise contiguous
+    ranges of (batch, id), so each batch lands in few files and a hot batch is
+    split over many tasks."""
+    parts = max(1, math.ceil(n_rows / ROWS_PER_WRITE_TASK))
+    if parts == 1:
+        return df.coalesce(1)
+    return df.repartitionByRange(parts, *keys)
+
 
 def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -178,18 +192,33 @@ class Detector:
     def process(self, rows: DataFrame, epoch: int) -> None:
         cfg, spark = self.config, self.spark
         bcol, rcol = cfg.batch_col, cfg.role_col
-        staged_path = self.tables.staged(epoch)
-        # Range partitioning on (batch, id) keeps each batch in few files and
-        # splits a hot batch over many tasks; copies of an id share its batch.
+        # Copies of an id share its batch, so de-duplicating on (batch, id) keeps
+        # the hash partitioning usable by the per-batch scans.
         keys = [bcol, *cfg.id_cols]
-        (rows.repartitionByRange(*keys).dropDuplicates(keys)
-         .write.mode("overwrite").partitionBy(bcol).parquet(staged_path))
-        staged = spark.read.parquet(staged_path).withColumn(bcol, F.col(bcol).cast("bigint"))
+        deduped = (rows.withColumn(bcol, F.col(bcol).cast("bigint")).dropDuplicates(keys)
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._process(deduped, epoch)
+        finally:
+            deduped.unpersist()
+
+    def _process(self, deduped: DataFrame, epoch: int) -> None:
+        cfg, spark = self.config, self.spark
+        bcol, rcol = cfg.batch_col, cfg.role_col
         counts: dict[int, dict[str, int]] = {}
-        for r in staged.groupBy(bcol, rcol).count().collect():
+        for r in deduped.groupBy(bcol, rcol).count().collect():
             counts.setdefault(int(r[bcol]), {})[r[rcol]] = int(r["count"])
         if not counts:
             return
+        staged = deduped
+        total_rows = sum(sum(c.values()) for c in counts.values())
+        if len(counts) > 1 and total_rows > STAGE_MIN_ROWS:
+            # Many large batches: write them partitioned by batch so each batch's
+            # pass reads only its own files, and cut the lineage there.
+            path = self.tables.staged(epoch)
+            (_spread(deduped, total_rows, [bcol, *cfg.id_cols])
+             .write.mode("overwrite").partitionBy(bcol).parquet(path))
+            staged = spark.read.parquet(path).withColumn(bcol, F.col(bcol).cast("bigint"))
         batches = sorted(counts)
         model = self._model_before(batches[0])
         train = staged.where(F.col(rcol) == TRAIN)
@@ -199,51 +228,47 @@ class Detector:
             train_grams = keyed_products(train, features=cfg.features, width=cfg.width,
                                          key=bcol, normalize=True)
 
-        versions, bases, seqs, untrained, metrics, log = [], {}, {}, [], {}, []
+        versions, bases, seqs, untrained, log = [], {}, {}, [], {}
         for b in batches:
             t0 = time.perf_counter()
             n_train = counts[b].get(TRAIN, 0)
             n_mon = counts[b].get(MONITOR, 0)
             if n_train:
                 model = self._fold(model, train.where(F.col(bcol) == b), train_grams.get(b))
+            seq, n_out = None, None
             if n_mon:
                 if not model.trained:
                     untrained.append(b)
                 else:
                     model = model.with_counters(detect_seq=model.detect_seq + 1)
                     bases[b] = model.basis
-                    seqs[b] = model.detect_seq
+                    seqs[b] = seq = model.detect_seq
                     model, n_out = self._learn_from_monitor(model, monitor.where(F.col(bcol) == b),
                                                             b, n_mon)
-                    metrics[b] = [model.detect_seq, b, n_mon, n_out, 0.0]
             if model.trained:
                 model = model.with_counters(batch_id=b)
                 versions.append(model)
-            if b in metrics:
-                metrics[b][4] = time.perf_counter() - t0
-            log.append((b, n_train, n_mon, model.n_updates))
+            log[b] = [b, n_train, n_mon, model.n_updates, seq, n_out,
+                      time.perf_counter() - t0 if seq is not None else None]
 
         t_out = time.perf_counter()
         if bases:
-            seq_counts = {int(v[0]): (int(v[2] - v[3]), int(v[3])) for v in metrics.values()}
+            seq_counts = {log[b][4]: (log[b][2] - log[b][5], log[b][5]) for b in bases}
             self._write_results(monitor.where(F.col(bcol).isin(list(bases))), bases, seqs,
-                                seq_counts, epoch)
+                                seq_counts, sum(log[b][2] for b in bases), epoch)
         if untrained:
             _overwrite_partitions(
                 monitor.where(F.col(bcol).isin(untrained)).withColumn("reason", F.lit(UNTRAINED)),
                 self.tables.quarantine, bcol)
         out_seconds = time.perf_counter() - t_out
+        scored_rows = sum(log[b][2] for b in bases) or 1
+        for b in bases:
+            log[b][6] += out_seconds * log[b][2] / scored_rows
+        _overwrite_partitions(spark.createDataFrame(list(log.values()), BATCH_LOG_SCHEMA).coalesce(1),
+                              self.tables.batches, "batch_id")
         if self.after_outputs is not None:
             self.after_outputs(epoch, batches)
         write_versions(spark, versions, cfg.run_name, self.tables.models)
-        _overwrite_partitions(spark.createDataFrame(log, BATCH_LOG_SCHEMA).coalesce(1),
-                              self.tables.batches, "batch_id")
-        if metrics:
-            total = sum(v[2] for v in metrics.values())
-            rows_m = [(v[0], v[1], v[2], v[3], v[4] + out_seconds * v[2] / total)
-                      for v in metrics.values()]
-            _overwrite_partitions(spark.createDataFrame(rows_m, METRICS_SCHEMA).coalesce(1),
-                                  self.tables.metrics, "batch_id")
         self.model = model
 
     # -- updates ---------------------------------------------------------------------
@@ -312,7 +337,7 @@ class Detector:
 
     # -- outputs ---------------------------------------------------------------------
     def _write_results(self, monitor: DataFrame, bases: dict, seqs: dict, seq_counts: dict,
-                       epoch: int) -> None:
+                       n_rows: int, epoch: int) -> None:
         cfg, spark = self.config, self.spark
         scored = residual_score(monitor, bases, features=cfg.features, width=cfg.width,
                                 key=cfg.batch_col)
@@ -325,7 +350,7 @@ class Detector:
             scored = percentage_split(scored, cfg.fraction, keys=[cfg.batch_col],
                                       tie_break=list(cfg.id_cols),
                                       max_group_rows=cfg.max_window_group_rows)
-        scored = scored.drop(cfg.role_col).repartitionByRange(cfg.batch_col, *cfg.id_cols)
+        scored = _spread(scored.drop(cfg.role_col), n_rows, [cfg.batch_col, *cfg.id_cols])
         _overwrite_partitions(scored, self.tables.results, cfg.batch_col)
         if self.sinks:
             written = (spark.read.parquet(self.tables.results)
@@ -352,12 +377,14 @@ def training_log(spark: SparkSession, tables: DetectorTables) -> DataFrame:
 
 
 def read_metrics(spark: SparkSession, tables: DetectorTables) -> DataFrame:
-    """Metrics with the running mean of durations over this and earlier batches.
+    """Per monitored batch: sequence number, rows, outliers, seconds spent, and the
+    running mean of seconds over this and earlier batches.
 
     One row per monitored batch, so the ordered window runs over a small table.
     """
     from pyspark.sql import Window
-    m = spark.read.parquet(tables.metrics).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    log = (spark.read.parquet(tables.batches).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+           .where(F.col("detect_seq").isNotNull()))
     w = Window.orderBy("detect_seq").rowsBetween(Window.unboundedPreceding, 0)
-    return m.select("detect_seq", "batch_id", "n_rows", "n_outliers", "duration_s",
-                    F.avg("duration_s").over(w).alias("avg_duration_s"))
+    return log.select("detect_seq", "batch_id", F.col("n_monitor").alias("n_rows"), "n_outliers",
+                      "duration_s", F.avg("duration_s").over(w).alias("avg_duration_s"))
