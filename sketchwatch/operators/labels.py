@@ -124,3 +124,23 @@ def best_f1_threshold(labelled: DataFrame) -> DataFrame:
     return (run.select(F.col("score").alias("threshold"), f1.alias("f1"),
                        prec.alias("precision"), rec.alias("recall"))
             .orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1))
+
+
+# Reference SQL (DuckDB) over a view named point_labels.
+CURRENT_LABELS_SQL = """
+WITH known AS (SELECT * FROM point_labels WHERE is_anomaly IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY labeled_at DESC, is_anomaly DESC, labeled_by ASC) AS r,
+         count(*) OVER (PARTITION BY point_id) AS n_labels
+  FROM known
+)
+SELECT point_id, is_anomaly, labeled_by, labeled_at, n_labels FROM ranked WHERE r = 1
+"""
+
+LABEL_CONFLICTS_SQL = """
+SELECT point_id, sum(CASE WHEN is_anomaly THEN 1 ELSE 0 END) AS n_true,
+       sum(CASE WHEN is_anomaly THEN 0 ELSE 1 END) AS n_false,
+       min(labeled_at) AS first_at, max(labeled_at) AS last_at
+FROM point_labels WHERE is_anomaly IS NOT NULL GROUP BY point_id
+HAVING n_true > 0 AND n_false > 0
+"""

@@ -527,3 +527,131 @@ def latency_benchmark(spark: SparkSession, folder: str) -> DataFrame:
                     n_rows / busy if busy else None))
     return spark.createDataFrame(out, "update string, method string, n_batches bigint, n_rows bigint, "
                                       "wall_seconds double, seconds_per_batch double, rows_per_second double")
+
+
+# -- reference SQL (DuckDB) over views named after the tables ------------------------------------
+
+_ROLE_SQL = r"lower(regexp_replace(role, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))"
+_VALID_FEATURES_SQL = ("features IS NOT NULL AND len(features) = 16 AND "
+                       "list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND NOT isnan(x) "
+                       "AND NOT isinf(x)))")
+_ONCE_SQL = "(SELECT DISTINCT ON (point_id) * FROM metric_points)"
+_UNIT_SQL = ("list_transform(features, lambda x: CASE WHEN sqrt(list_sum(list_transform(features, lambda v: v * v))) = 0 "
+             "THEN x ELSE x / sqrt(list_sum(list_transform(features, lambda v: v * v))) END)")
+_IN_FORCE_SQL = """
+force AS (
+  SELECT * FROM saved_models
+  WHERE run_name = 'fleet-main' AND committed AND basis IS NOT NULL
+  ORDER BY batch_id DESC, written_at DESC LIMIT 1
+)"""
+_SCORE_SQL = ("sqrt(list_sum(list_transform(range(1, 17), lambda i: pow(y[i] - list_sum(list_transform(b, "
+              "lambda r: list_dot_product(r, y) * r[i])), 2))))")
+
+NORMALIZED_POINTS_SQL = f"""
+SELECT point_id, {_UNIT_SQL} AS features FROM {_ONCE_SQL} WHERE {_VALID_FEATURES_SQL}
+"""
+
+TRAINING_GRAM_SQL = f"""
+WITH y AS (
+  SELECT point_id, {_UNIT_SQL} AS u FROM {_ONCE_SQL}
+  WHERE {_VALID_FEATURES_SQL} AND {_ROLE_SQL} = 'train'
+)
+SELECT CAST(i - 1 AS INTEGER) AS i, CAST(j - 1 AS INTEGER) AS j, sum(u[i] * u[j]) AS value
+FROM y, range(1, 17) t1(i), range(1, 17) t2(j) GROUP BY i, j
+"""
+
+TRAINING_SHAPE_SQL = f"""
+WITH t AS (SELECT * FROM {_ONCE_SQL} WHERE {_ROLE_SQL} = 'train'),
+w AS (SELECT batch_id, len(features) AS w, count(*) AS c FROM t WHERE features IS NOT NULL GROUP BY ALL),
+m AS (SELECT batch_id, arg_min(w, (-c, w)) AS m FROM w GROUP BY batch_id),
+b AS (
+  SELECT batch_id, count(*) AS n_rows, sum(CASE WHEN features IS NULL THEN 1 ELSE 0 END) AS n_null,
+         CAST(min(len(features)) AS INTEGER) AS min_width, CAST(max(len(features)) AS INTEGER) AS max_width
+  FROM t GROUP BY batch_id
+)
+SELECT b.*, CAST(m.m AS INTEGER) AS m,
+       CAST(least(floor(m.m / 5), floor(sqrt(m.m))) AS INTEGER) AS k,
+       CAST(floor(sqrt(m.m)) AS INTEGER) AS l
+FROM b LEFT JOIN m USING (batch_id)
+"""
+
+INVALID_POINTS_SQL = f"""
+SELECT point_id, batch_id,
+  CASE WHEN features IS NULL THEN 'null_features'
+       WHEN len(features) <> 16 THEN 'wrong_width'
+       WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null_element'
+       WHEN list_bool_or(list_transform(features, lambda x: isnan(x) OR isinf(x))) THEN 'not_finite'
+       WHEN role IS NULL OR {_ROLE_SQL} NOT IN ('train', 'monitor') THEN 'bad_role' END AS reason
+FROM {_ONCE_SQL}
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_POINTS_SQL = """
+SELECT point_id, count(*) AS n_copies, any_value(batch_id) AS batch_id, max(host) AS host
+FROM metric_points GROUP BY point_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH p AS (
+  SELECT batch_id, batch_id - CAST(floor((epoch_us(captured_at) - {SPAN_START_MICROS}) / 21600000000.0) AS BIGINT) AS lag
+  FROM {_ONCE_SQL}
+)
+SELECT batch_id, count(*) AS n_rows, sum(CASE WHEN lag > 0 THEN 1 ELSE 0 END) AS n_late,
+       CAST(greatest(max(lag), 0) AS BIGINT) AS max_lag
+FROM p GROUP BY batch_id
+"""
+
+UNTRAINED_SQL = f"""
+WITH v AS (SELECT *, {_ROLE_SQL} AS r FROM {_ONCE_SQL} WHERE {_VALID_FEATURES_SQL} AND {_ROLE_SQL} IN ('train', 'monitor')),
+b0 AS (SELECT min(batch_id) AS b0 FROM v WHERE r = 'train')
+SELECT point_id, batch_id, 'untrained' AS reason FROM v, b0
+WHERE r = 'monitor' AND (b0.b0 IS NULL OR batch_id < b0.b0)
+"""
+
+SAVED_MODEL_SCORES_SQL = f"""
+WITH {_IN_FORCE_SQL.strip()},
+p AS (SELECT point_id, batch_id, features, {_ROLE_SQL} AS r, {_UNIT_SQL} AS y FROM {_ONCE_SQL} WHERE {_VALID_FEATURES_SQL}),
+s AS (SELECT p.*, {_SCORE_SQL} AS score FROM p, (SELECT basis AS b FROM force))
+SELECT point_id, score FROM s
+"""
+
+SAVED_MODEL_SPLIT_SQL = f"""
+WITH {_IN_FORCE_SQL.strip()},
+p AS (SELECT point_id, {_UNIT_SQL} AS y FROM {_ONCE_SQL} WHERE {_VALID_FEATURES_SQL}),
+s AS (SELECT point_id, {_SCORE_SQL} AS score FROM p, (SELECT basis AS b FROM force))
+SELECT point_id, score, score >= 0.5 AS is_outlier FROM s
+"""
+
+SAVED_MODEL_PERCENTAGE_SQL = f"""
+WITH {_IN_FORCE_SQL.strip()},
+p AS (SELECT point_id, batch_id, {_UNIT_SQL} AS y FROM {_ONCE_SQL}
+      WHERE {_VALID_FEATURES_SQL} AND {_ROLE_SQL} = 'monitor'),
+s AS (SELECT point_id, batch_id, {_SCORE_SQL} AS score FROM p, (SELECT basis AS b FROM force)),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY score, point_id) - 1 AS score_rank,
+             count(*) OVER (PARTITION BY batch_id) AS n FROM s)
+SELECT point_id, batch_id, score, score_rank,
+       score_rank >= floor(CAST(n AS DOUBLE) * (1.0 - CAST(0.05 AS DOUBLE))) AS is_outlier
+FROM r
+"""
+
+ACCEPTED_ROWS_SQL = f"""
+WITH {_IN_FORCE_SQL.strip()},
+p AS (SELECT point_id, {_UNIT_SQL} AS y FROM {_ONCE_SQL}
+      WHERE batch_id = 40 AND {_VALID_FEATURES_SQL} AND {_ROLE_SQL} = 'monitor'),
+s AS (SELECT point_id, y, {_SCORE_SQL} AS score FROM p, (SELECT basis AS b FROM force))
+SELECT point_id, y AS features FROM s WHERE score < 0.5
+"""
+
+RESCORE_SQL = f"""
+WITH usable AS (
+  SELECT * FROM saved_models
+  WHERE committed AND basis IS NOT NULL AND len(basis) = k
+    AND list_bool_and(list_transform(basis, lambda r: len(r) = m))
+    AND len(state) = CASE WHEN "update" = 'exact' THEN m ELSE l END
+    AND list_bool_and(list_transform(state, lambda r: len(r) = m))
+),
+force AS (SELECT DISTINCT ON (run_name) * FROM usable ORDER BY run_name, batch_id DESC, written_at DESC),
+p AS (SELECT point_id, {_UNIT_SQL} AS y FROM {_ONCE_SQL} WHERE {_VALID_FEATURES_SQL} AND {_ROLE_SQL} = 'monitor')
+SELECT run_name, point_id, {_SCORE_SQL} AS score
+FROM p, (SELECT run_name, basis AS b FROM force WHERE m = 16)
+"""

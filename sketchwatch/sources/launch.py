@@ -55,3 +55,36 @@ def validate_args(requests: DataFrame) -> DataFrame:
         F.when(valid, _code_map(METHODS)[arg(7)]).alias("method"),
         F.when(valid, _code_map(UPDATE_CODES)[arg(8)]).alias("update"),
         F.when(valid, _code_map(SINKS)[arg(10)]).alias("sink"))
+
+
+# Reference SQL (DuckDB) over a view named launch_requests.
+VALIDATE_ARGS_SQL = r"""
+WITH a AS (
+  SELECT request_id, args,
+         args IS NOT NULL AND len(args) = 10 AND list_bool_and(list_transform(args, lambda x: x IS NOT NULL)) AS count_ok
+  FROM launch_requests
+), c AS (
+  SELECT *,
+    CASE WHEN count_ok AND regexp_full_match(args[5], '[0-9]+') THEN TRY_CAST(args[5] AS BIGINT) END AS secs,
+    CASE WHEN count_ok AND regexp_full_match(trim(args[6]), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(args[6]) AS DOUBLE) END AS thr
+  FROM a
+), r AS (
+  SELECT *,
+    CASE WHEN NOT coalesce(count_ok, false) THEN 'arg_count'
+         WHEN secs IS NULL OR secs < 1 THEN 'batch_seconds'
+         WHEN thr IS NULL OR thr < 0 OR (args[7] = 'P' AND thr > 1) THEN 'threshold'
+         WHEN args[7] NOT IN ('T', 'P') THEN 'method'
+         WHEN args[8] NOT IN ('G', 'D', 'R', 'Dist') THEN 'update'
+         WHEN args[10] NOT IN ('P', 'S') THEN 'sink' END AS reason
+  FROM c
+)
+SELECT request_id, reason IS NULL AS is_valid, reason,
+       CASE WHEN reason IS NULL THEN secs END AS batch_seconds,
+       CASE WHEN reason IS NULL THEN thr END AS threshold,
+       CASE WHEN reason IS NULL THEN CASE args[7] WHEN 'T' THEN 'threshold' ELSE 'percentage' END END AS method,
+       CASE WHEN reason IS NULL THEN CASE args[8] WHEN 'G' THEN 'exact' WHEN 'D' THEN 'deterministic'
+            WHEN 'R' THEN 'randomized' ELSE 'distributed' END END AS "update",
+       CASE WHEN reason IS NULL THEN CASE args[10] WHEN 'P' THEN 'print' ELSE 'save' END END AS sink
+FROM r
+"""

@@ -108,3 +108,65 @@ def approx_hosts_per_batch(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     first = first_deliveries(lines).withColumn("batch_no", landing_batch())
     return first.groupBy("batch_no").agg(
         F.approx_count_distinct("host", rsd).cast("bigint").alias("n_hosts"))
+
+
+# Reference SQL (DuckDB) for the line jobs, over a view named vector_lines.
+_TOKENS_SQL = r"""regexp_split_to_array(regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '[ \t\r\n]+')"""
+_NUMBER_SQL = r"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_REASON_SQL = rf"""CASE
+  WHEN list_bool_or(list_transform(toks, lambda t: regexp_full_match(t, '(?i)[+-]?(nan|inf|infinity)')
+       OR (regexp_full_match(t, {_NUMBER_SQL})
+           AND (TRY_CAST(t AS DOUBLE) IS NULL OR isinf(TRY_CAST(t AS DOUBLE)))))) THEN 'not_finite'
+  WHEN list_bool_or(list_transform(toks, lambda t: NOT regexp_full_match(t, {_NUMBER_SQL}))) THEN 'not_a_number'
+  WHEN len(toks) <> 16 THEN 'wrong_width'
+END"""
+
+PARSED_LINES_SQL = rf"""
+WITH t AS (
+  SELECT file_path, line_no, landed_at, {_TOKENS_SQL} AS toks
+  FROM vector_lines
+  WHERE regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''
+), r AS (SELECT *, {_REASON_SQL} AS reason FROM t)
+SELECT file_path, line_no, landed_at,
+       CASE WHEN reason IS NULL THEN list_transform(toks, lambda x: CAST(x AS DOUBLE)) END AS features,
+       reason
+FROM r
+"""
+
+REJECT_COUNTS_SQL = rf"""
+WITH t AS (
+  SELECT folder, file_path, value, {_TOKENS_SQL} AS toks FROM vector_lines
+), r AS (
+  SELECT folder, file_path,
+         CASE WHEN regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') = '' THEN 'blank'
+              ELSE coalesce({_REASON_SQL}, 'valid') END AS reason
+  FROM t
+)
+SELECT folder, reason, count(*) AS n_rows, count(DISTINCT file_path) AS n_files
+FROM r GROUP BY folder, reason
+"""
+
+COLLAPSED_DELIVERIES_SQL = """
+SELECT file_path, line_no, min(landed_at) AS first_landed_at,
+       count(DISTINCT landed_at) AS n_deliveries, count(*) AS n_rows,
+       any_value(folder) AS folder, max(host) AS host, any_value(value) AS value
+FROM vector_lines GROUP BY file_path, line_no
+"""
+
+BATCH_PROFILE_SQL = rf"""
+WITH first AS (
+  SELECT DISTINCT ON (file_path, line_no) *
+  FROM (SELECT *, min(landed_at) OVER (PARTITION BY file_path) AS first_at FROM vector_lines)
+  WHERE landed_at = first_at
+), t AS (
+  SELECT *, {_TOKENS_SQL} AS toks,
+         CAST(floor((epoch_us(landed_at) - {LANDING_START_MICROS}) / 3600000000.0) AS BIGINT) AS batch_no,
+         regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') = '' AS blank
+  FROM first
+), r AS (SELECT *, CASE WHEN blank THEN 'blank' ELSE {_REASON_SQL} END AS reason FROM t)
+SELECT batch_no, count(DISTINCT file_path) AS n_files,
+       sum(CASE WHEN reason IS NULL AND folder = 'train' THEN 1 ELSE 0 END) AS n_train,
+       sum(CASE WHEN reason IS NULL AND folder = 'monitor' THEN 1 ELSE 0 END) AS n_monitor,
+       sum(CASE WHEN reason IS NOT NULL AND reason <> 'blank' THEN 1 ELSE 0 END) AS n_rejected
+FROM r GROUP BY batch_no
+"""

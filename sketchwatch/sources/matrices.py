@@ -132,3 +132,66 @@ def column_gram(rows: DataFrame) -> DataFrame:
                     .alias("j")))
     return (grid.join(sums, ["matrix_name", "i", "j"], "left")
             .select("matrix_name", "i", "j", F.coalesce("value", F.lit(0.0)).alias("value")))
+
+
+# Reference SQL (DuckDB) for the matrix jobs, over a view named matrix_rows.
+_VALID_MATRICES_SQL = """
+valid AS (
+  SELECT matrix_name, count(*) AS n, min(coalesce(len(dense), sparse.size)) AS w
+  FROM (SELECT DISTINCT ON (matrix_name, row_idx) * FROM matrix_rows)
+  GROUP BY matrix_name
+  HAVING bool_and(
+           coalesce((dense IS NULL) <> (sparse IS NULL), false)
+           AND (dense IS NULL OR NOT list_bool_or(list_transform(dense, lambda x: x IS NULL)) OR len(dense) = 0)
+           AND (sparse IS NULL OR (
+                sparse.size IS NOT NULL AND sparse.indices IS NOT NULL AND sparse."values" IS NOT NULL
+                AND len(sparse.indices) = len(sparse."values")
+                AND (len(sparse."values") = 0 OR NOT list_bool_or(list_transform(sparse."values", lambda x: x IS NULL)))
+                AND (len(sparse.indices) = 0 OR list_bool_and(list_transform(range(1, len(sparse.indices) + 1),
+                      lambda i: sparse.indices[i] IS NOT NULL AND sparse.indices[i] >= 0
+                                AND sparse.indices[i] < sparse.size
+                                AND (i = 1 OR sparse.indices[i] > sparse.indices[i - 1])))))))
+     AND count(coalesce(len(dense), sparse.size)) = count(*)
+     AND min(coalesce(len(dense), sparse.size)) = max(coalesce(len(dense), sparse.size))
+     AND min(row_idx) = 0 AND max(row_idx) = count(*) - 1
+)"""
+
+_DENSE_CTES = """
+rows AS (SELECT DISTINCT ON (matrix_name, row_idx) r.*, v.n, v.w
+         FROM matrix_rows r JOIN valid v USING (matrix_name)),
+d AS (
+  SELECT matrix_name, row_idx, n, w,
+         CASE WHEN dense IS NOT NULL THEN dense
+              ELSE list_transform(range(0, w), lambda i: coalesce(
+                   sparse."values"[list_position(sparse.indices, CAST(i AS INTEGER))], 0.0)) END AS vals
+  FROM rows
+),
+cells AS (
+  SELECT matrix_name, row_idx, n, w, CAST(generate_subscripts(vals, 1) - 1 AS BIGINT) AS col_idx,
+         unnest(vals) AS value
+  FROM d
+)"""
+
+ENTRIES_SQL = f"""
+WITH {_VALID_MATRICES_SQL}, {_DENSE_CTES}
+SELECT matrix_name, row_idx, col_idx, value FROM cells WHERE value <> 0
+"""
+
+DENSE_ROWS_SQL = f"""
+WITH {_VALID_MATRICES_SQL}, {_DENSE_CTES}
+SELECT matrix_name, row_idx, vals AS "values" FROM d
+"""
+
+TRANSPOSE_SQL = f"""
+WITH {_VALID_MATRICES_SQL}, {_DENSE_CTES}
+SELECT matrix_name, col_idx, list(value ORDER BY row_idx) AS "values"
+FROM cells GROUP BY matrix_name, col_idx
+"""
+
+COLUMN_GRAM_SQL = f"""
+WITH {_VALID_MATRICES_SQL}, {_DENSE_CTES}
+SELECT a.matrix_name, a.col_idx AS i, b.col_idx AS j, sum(a.value * b.value) AS value
+FROM cells a JOIN cells b
+  ON a.matrix_name = b.matrix_name AND a.row_idx = b.row_idx AND a.col_idx <= b.col_idx
+GROUP BY ALL
+"""

@@ -144,3 +144,36 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(
         *[f.name for f in MODEL_SCHEMA.fields])
+
+
+# Reference SQL (DuckDB) over a view named saved_models.
+_USABLE_SQL = """
+usable AS (
+  SELECT * FROM saved_models
+  WHERE committed AND basis IS NOT NULL AND len(basis) = k
+    AND list_bool_and(list_transform(basis, lambda r: r IS NOT NULL AND len(r) = m))
+    AND len(state) = CASE WHEN "update" = 'exact' THEN m ELSE l END
+    AND list_bool_and(list_transform(state, lambda r: r IS NOT NULL AND len(r) = m))
+)"""
+
+IN_FORCE_SQL = f"""
+WITH {_USABLE_SQL.strip()},
+counted AS (SELECT DISTINCT ON (run_name, batch_id) * FROM usable
+            ORDER BY run_name, batch_id, written_at DESC, model_id DESC)
+SELECT DISTINCT ON (run_name) run_name, model_id, batch_id, "update", m, k, n_updates, detect_seq
+FROM counted ORDER BY run_name, batch_id DESC
+"""
+
+AUDIT_SQL = f"""
+WITH {_USABLE_SQL.strip()},
+flags AS (
+  SELECT s.*, u.model_id IS NOT NULL AS good FROM saved_models s LEFT JOIN usable u USING (model_id)
+),
+latest AS (SELECT *, max(CASE WHEN good THEN written_at END) OVER (PARTITION BY run_name, batch_id) AS lw FROM flags),
+rem AS (SELECT *, good AND written_at < lw AS replaced FROM latest),
+top AS (SELECT *, max(CASE WHEN good AND NOT replaced THEN batch_id END) OVER (PARTITION BY run_name) AS tb FROM rem)
+SELECT model_id, run_name, batch_id,
+  CASE WHEN NOT committed THEN 'uncommitted' WHEN NOT good THEN 'corrupt' WHEN replaced THEN 'replaced'
+       WHEN batch_id = tb THEN 'in_force' ELSE 'superseded' END AS status
+FROM top
+"""
