@@ -23,8 +23,16 @@ class NotConverged(RuntimeError):
     pass
 
 
+# Up to this width the block spans the whole space, so one pass gives the exact
+# spectrum (Rayleigh-Ritz on all of R^m); wider vectors use an oversampled block.
+FULL_BLOCK_MAX_WIDTH = 64
+
+
 def block_size(m: int, wanted: int) -> int:
-    """Block width: the wanted pairs plus oversampling, never more than ``m``."""
+    """Block width: the whole space for narrow vectors, else the wanted pairs plus
+    oversampling."""
+    if m <= FULL_BLOCK_MAX_WIDTH:
+        return m
     return min(m, 2 * wanted + 4)
 
 
@@ -32,14 +40,15 @@ def subspace_eigenpairs(rows: DataFrame, *, width: int, wanted: int,
                         features: str = "features", normalize: bool = False,
                         extra_gram: np.ndarray | None = None, start: np.ndarray | None = None,
                         seed: int = 0, tol: float = DEFAULT_TOLERANCE,
-                        max_iterations: int = DEFAULT_MAX_ITERATIONS):
+                        max_iterations: int = DEFAULT_MAX_ITERATIONS, block: int | None = None):
     """Top ``wanted`` eigenpairs of ``C = A'A (+ extra_gram)`` where ``A`` holds the rows.
 
     Returns (eigenvalues descending, eigenvectors as columns, iterations). ``start``
-    (m x j) seeds the block, e.g. with the previous model's directions. Raises
+    (m x j) seeds the block, e.g. with the previous model's directions; ``block``
+    overrides the block width. Raises
     :class:`NotConverged` rather than return an unconverged answer.
     """
-    b = block_size(width, wanted)
+    b = block_size(width, wanted) if block is None else min(width, max(block, wanted))
     rng = np.random.default_rng(seed)
     v = rng.standard_normal((width, b))
     if start is not None and start.size:

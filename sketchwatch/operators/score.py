@@ -158,11 +158,15 @@ def ranked_join(big: DataFrame, small: DataFrame, on: list[str]) -> DataFrame:
 
 
 def percentage_split(df: DataFrame, fraction: float, *, keys: list[str], tie_break: list[str],
-                     score: str = "score", max_group_rows: int | None = None) -> DataFrame:
+                     score: str = "score", max_group_rows: int | None = None,
+                     group_sizes: dict | None = None) -> DataFrame:
     """Rank each group by ascending score (ties by ``tie_break``) and flag ranks at or
-    beyond floor(n * (1 - fraction)) as outliers. Adds ``score_rank`` and ``is_outlier``."""
+    beyond floor(n * (1 - fraction)) as outliers. Adds ``score_rank`` and ``is_outlier``.
+    ``group_sizes`` ({key tuple: rows}) skips counting when the sizes are known."""
     check_fraction(fraction)
-    sizes = {tuple(r[:-1]): r[-1] for r in df.groupBy(*keys).count().collect()}
+    sizes = group_sizes
+    if sizes is None:
+        sizes = {tuple(r[:-1]): r[-1] for r in df.groupBy(*keys).count().collect()}
     ranked = rank_within(df, keys, [score] + tie_break, max_group_rows=max_group_rows,
                          group_sizes=sizes)
     # One row per group: bounded by the number of batches, not by their size.

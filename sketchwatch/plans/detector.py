@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from ..functions.vectors import l2_normalize
 from ..operators.gram import keyed_products
 from ..operators.iterative import subspace_eigenpairs
-from ..operators.score import percentage_split, residual_score, threshold_split, normal_count
+from ..operators.score import normal_count, percentage_split, rank_within, residual_score, threshold_split
 from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, UPDATES
 from ..sources.models import load_in_force, read_versions, write_versions
 from .workspace import exists
@@ -314,12 +314,14 @@ class Detector:
                     model = fold_gram(model, gram.matrix)
                 return model, n_out
         else:
-            scored = residual_score(rows, model.basis, features=cfg.features, width=cfg.width)
-            ranked = percentage_split(scored, cfg.fraction, keys=[cfg.batch_col],
-                                      tie_break=list(cfg.id_cols),
-                                      max_group_rows=cfg.max_window_group_rows)
-            normal = ranked.where(~F.col("is_outlier")).drop("score", "score_rank", "is_outlier")
             n_normal = normal_count(n, cfg.fraction)
+            scored = residual_score(rows, model.basis, features=cfg.features, width=cfg.width)
+            # The batch size is known, so the cut is a literal rank and ranking,
+            # filtering and summing run as one job.
+            ranked = rank_within(scored, [cfg.batch_col], ["score", *cfg.id_cols],
+                                 max_group_rows=cfg.max_window_group_rows,
+                                 group_sizes={(b,): n})
+            normal = ranked.where(F.col("score_rank") < F.lit(n_normal)).drop("score", "score_rank")
             if cfg.update != "distributed":
                 n_out = n - n_normal
                 if n_normal:
@@ -347,9 +349,12 @@ class Detector:
         if cfg.threshold is not None:
             scored = threshold_split(scored, cfg.threshold)
         else:
+            sizes = {(b,): c[0] + c[1] for b, c in
+                     ((b, seq_counts[seqs[b]]) for b in bases)}
             scored = percentage_split(scored, cfg.fraction, keys=[cfg.batch_col],
                                       tie_break=list(cfg.id_cols),
-                                      max_group_rows=cfg.max_window_group_rows)
+                                      max_group_rows=cfg.max_window_group_rows,
+                                      group_sizes=sizes)
         scored = _spread(scored.drop(cfg.role_col), n_rows, [cfg.batch_col, *cfg.id_cols])
         _overwrite_partitions(scored, self.tables.results, cfg.batch_col)
         if self.sinks:

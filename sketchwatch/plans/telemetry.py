@@ -189,7 +189,9 @@ def sketch_error_bound(spark: SparkSession, folder: str) -> DataFrame:
 def leading_spectrum(spark: SparkSession, folder: str, wanted: int = 4) -> DataFrame:
     """Leading eigenvalues of the training Gram matrix by distributed subspace iteration."""
     rows = training_rows(spark, folder)
-    vals, _, _ = subspace_eigenpairs(rows, width=WIDTH, wanted=wanted, normalize=True)
+    # A block narrower than the width, as for vectors too wide for a direct solve.
+    vals, _, _ = subspace_eigenpairs(rows, width=WIDTH, wanted=wanted, normalize=True,
+                                     block=2 * wanted)
     trace = rows.select(F.sum((F.aggregate("features", F.lit(0.0), lambda a, x: a + x * x) > 0)
                               .cast("double"))).first()[0] or 0.0
     return spark.createDataFrame(
