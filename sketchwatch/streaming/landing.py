@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.detector import Detector, DetectorConfig, DetectorTables
+from ..plans.workspace import exists
 from ..sources.lines import LINE_WIDTH, landing_batch, parse_lines
 
 TEXT_SCHEMA = "value string"
@@ -71,12 +72,28 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 @dataclass
 class LandingDetector:
-    """foreachBatch body: parse, reject, then run the detector step on valid lines."""
+    """foreachBatch body: parse, reject, then run the detector step on valid lines.
+
+    In hourly mode a micro-batch can end in the middle of a landing hour, so the
+    newest hour seen is held back in a pending table and processed once a later
+    hour has landed, or when :meth:`flush` is called after the stream drains.
+    Every hour is therefore trained and scored as one whole batch, whatever the
+    micro-batch boundaries. Micro-batch ``e`` works under the internal number
+    ``2e`` and a flush after it under ``2e + 1``, so replays and restarts find
+    the pending rows they need.
+    """
     detector: Detector
     width: int = LINE_WIDTH
     hourly: bool = True
+    last_epoch: int = -1
+
+    @property
+    def pending(self) -> str:
+        return f"{self.detector.tables.root}/pending"
 
     def __call__(self, files: DataFrame, epoch: int) -> None:
+        spark = files.sparkSession
+        step = 2 * epoch
         lines = file_lines(files)
         parsed = parse_lines(lines, width=self.width)
         batch = landing_batch() if self.hourly else F.lit(epoch).cast("bigint")
@@ -87,7 +104,63 @@ class LandingDetector:
         valid = (parsed.where(F.col("reason").isNull())
                  .select("file_path", "line_no", "folder", "host", "landed_at", "batch_no",
                          F.col("folder").alias("role"), "features"))
-        self.detector.process(valid, epoch)
+        self.last_epoch = max(self.last_epoch, epoch)
+        if not self.hourly:
+            self.detector.process(valid, step)
+            return
+        held = self._held_before(spark, step, valid.schema)
+        rows = valid.unionByName(held) if held is not None else valid
+        rows = rows.persist()
+        try:
+            newest = rows.agg(F.max("batch_no")).first()[0]
+            if newest is None:
+                self._hold(rows.limit(0), step)
+                return
+            self._hold(rows.where(F.col("batch_no") == newest), step)
+            self.detector.process(rows.where(F.col("batch_no") < newest), step)
+        finally:
+            rows.unpersist()
+
+    def flush(self) -> None:
+        """Process the held-back hour once the stream has stopped (all files landed)."""
+        if not self.hourly or self.last_epoch < 0:
+            return
+        spark = self.detector.spark
+        step = 2 * self.last_epoch + 1
+        held = self._held_before(spark, step, None)
+        if held is None:
+            return
+        self.detector.process(held, step)
+        self._hold(held.limit(0), step)
+
+    def _hold(self, rows: DataFrame, step: int) -> None:
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.pending}/step={step}")
+
+    def _held_before(self, spark, step: int, schema):
+        if not exists(spark, self.pending):
+            return None
+        steps = [int(r[0]) for r in spark.read.parquet(self.pending).select("step").distinct().collect()
+                 if int(r[0]) < step]
+        if not steps:
+            return None
+        held = spark.read.parquet(f"{self.pending}/step={max(steps)}")
+        return held if schema is None else held.select(*schema.names)
+
+
+@dataclass
+class LandingQuery:
+    """A running landing detector; :meth:`awaitTermination` also flushes the held hour."""
+    query: StreamingQuery
+    body: LandingDetector
+
+    def awaitTermination(self, timeout: float | None = None):
+        done = self.query.awaitTermination(timeout) if timeout is not None else self.query.awaitTermination()
+        if timeout is None or done:
+            self.body.flush()
+        return done
+
+    def stop(self) -> None:
+        self.query.stop()
 
 
 def detector_config(**kw) -> DetectorConfig:
@@ -100,23 +173,26 @@ def detector_config(**kw) -> DetectorConfig:
 def start(spark: SparkSession, root: str, tables: DetectorTables, config: DetectorConfig, *,
           checkpoint: str, path_prefix: str = "", sinks: tuple = (), trigger: dict | None = None,
           hourly: bool = True, max_files_per_trigger: int | None = None, folder: str | None = None,
-          after_outputs: Callable | None = None, initial_model=None) -> StreamingQuery:
+          after_outputs: Callable | None = None, initial_model=None) -> LandingQuery:
     """Start the detector over the landing folders under ``root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "1 second"}`` live, ``{"availableNow": True}`` to drain
     what has landed). With ``hourly`` the data batch is the landing hour; without
     it, each micro-batch is one data batch, as a processing-time deployment runs.
+    The returned handle's ``awaitTermination`` processes the held-back last hour
+    once a drained stream stops.
     """
     det = Detector(spark, config, tables, initial_model=initial_model, sinks=sinks,
                    after_outputs=after_outputs)
     body = LandingDetector(det, width=config.width, hourly=hourly)
     files = landing_files(spark, root, path_prefix=path_prefix, folder=folder,
                           max_files_per_trigger=max_files_per_trigger)
-    return (files.writeStream.foreachBatch(body)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    query = (files.writeStream.foreachBatch(body)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True}))
+             .start())
+    return LandingQuery(query, body)
 
 
 def ingest(spark: SparkSession, root: str, out: str, rejects: str, *, checkpoint: str,
