@@ -207,7 +207,7 @@ def saved_model(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) ->
 
 def _saved_scored(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) -> DataFrame:
     model = saved_model(spark, folder, run_name)
-    pts = valid_feature_rows(points(spark, folder))
+    pts = valid_feature_rows(points(spark, folder)).select("point_id", "features")
     return residual_score(pts, model.basis, width=WIDTH)
 
 
@@ -225,7 +225,7 @@ def split_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def percentage_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Saved-model scores of monitor rows; the top share of each batch flagged by exact rank."""
     model = saved_model(spark, folder)
-    pts = valid_feature_rows(points(spark, folder), role="monitor")
+    pts = valid_feature_rows(points(spark, folder), role="monitor").select("point_id", "batch_id", "features")
     scored = residual_score(pts, model.basis, width=WIDTH)
     return percentage_split(scored, PERCENTAGE, keys=["batch_id"], tie_break=["point_id"]).select(
         "point_id", "batch_id", "score", "score_rank", "is_outlier")
@@ -236,7 +236,7 @@ def accepted_rows(spark: SparkSession, folder: str, batch_id: int = 40,
     """Normal monitor rows of one batch, unit-scaled, as fed back into the model."""
     model = saved_model(spark, folder)
     pts = valid_feature_rows(points(spark, folder).where(F.col("batch_id") == batch_id),
-                             role="monitor")
+                             role="monitor").select("point_id", "features")
     scored = residual_score(pts, model.basis, width=WIDTH)
     return scored.where(F.col("score") < threshold).select(
         "point_id", l2_normalize("features").alias("features"))
@@ -265,16 +265,19 @@ def frozen_model(spark: SparkSession, folder: str) -> SubspaceModel:
 
 
 def frozen_scores(spark: SparkSession, folder: str, threshold: float = REPLAY_THRESHOLD,
-                  keep_residuals: bool = False) -> DataFrame:
-    """Every valid monitored reading scored by the model of the first day, no feedback."""
+                  keep_residuals: bool = False,
+                  columns=("point_id", "batch_id", "host", "captured_at")) -> DataFrame:
+    """Every valid monitored reading scored by the model of the first day, no feedback.
+
+    Only ``columns`` pass through the scoring step, so the scan reads no more."""
     model = frozen_model(spark, folder)
-    pts = valid_points(points(spark, folder), role="monitor")
+    pts = valid_points(points(spark, folder), role="monitor").select(*columns, "features")
     scored = residual_score(pts, model.basis, width=WIDTH, keep_residuals=keep_residuals)
     return threshold_split(scored, threshold)
 
 
 def frozen_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return frozen_scores(spark, folder).select("point_id", "batch_id", "score", "is_outlier")
+    return frozen_scores(spark, folder, columns=("point_id", "batch_id")).select("point_id", "batch_id", "score", "is_outlier")
 
 
 # -- replay ------------------------------------------------------------------------------
@@ -368,7 +371,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_top_features(spark: SparkSession, folder: str) -> DataFrame:
-    scored = frozen_scores(spark, folder, keep_residuals=True).where(F.col("is_outlier"))
+    scored = frozen_scores(spark, folder, keep_residuals=True, columns=("point_id",)).where(F.col("is_outlier"))
     return top_residual_features(scored.select("point_id", "residual")).select(
         "point_id", "rank", "feature_idx", "residual")
 

@@ -61,10 +61,20 @@ def valid_matrices(rows: DataFrame) -> DataFrame:
     return per.where(ok).select("matrix_name", "n", F.col("w_min").cast("int").alias("w"))
 
 
-def valid_rows(rows: DataFrame) -> DataFrame:
+def valid_rows(rows: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Stored rows of valid matrices, with the matrix's n and w."""
     once = rows.dropDuplicates(["matrix_name", "row_idx"])
-    return join_small(once, valid_matrices(rows), "matrix_name")
+    return join_small(once, valid if valid is not None else valid_table(rows), "matrix_name")
+
+
+def valid_table(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The valid-matrix table computed once: one row per matrix, brought to the
+    driver only when its row count is proven small, otherwise checkpointed."""
+    valid = valid_matrices(rows)
+    n = valid.count()
+    if n <= max_rows:
+        return rows.sparkSession.createDataFrame(valid.collect(), valid.schema)
+    return valid.checkpoint(eager=True)
 
 
 def dense_values(w: Column | str = "w") -> Column:
@@ -79,21 +89,28 @@ def dense_values(w: Column | str = "w") -> Column:
 
 def dense_rows(rows: DataFrame) -> DataFrame:
     """Every row of every valid matrix in dense form."""
-    return valid_rows(rows).select("matrix_name", "row_idx", dense_values().alias("values"))
+    return valid_rows(rows, valid_table(rows)).select("matrix_name", "row_idx", dense_values().alias("values"))
 
 
-def entries(rows: DataFrame) -> DataFrame:
+def entries(rows: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Coordinate form: one row per non-zero entry of every valid matrix."""
-    v = valid_rows(rows)
-    dense = (v.where(F.col("dense").isNotNull())
-             .select("matrix_name", "row_idx", F.posexplode("dense").alias("col_idx", "value")))
-    sparse = (v.where(F.col("sparse").isNotNull())
-              .select("matrix_name", "row_idx",
-                      F.explode(F.arrays_zip(F.col("sparse.indices").alias("i"),
-                                             F.col("sparse.values").alias("v"))).alias("e"))
-              .select("matrix_name", "row_idx", F.col("e.i").alias("col_idx"), F.col("e.v").alias("value")))
-    return (dense.unionByName(sparse).where(F.col("value") != 0)
-            .select("matrix_name", "row_idx", F.col("col_idx").cast("bigint").alias("col_idx"), "value"))
+    return (_row_entries(rows, valid)
+            .select("matrix_name", "row_idx", F.explode("nz").alias("e"))
+            .select("matrix_name", "row_idx", F.col("e.col_idx").alias("col_idx"),
+                    F.col("e.value").alias("value")))
+
+
+def _row_entries(rows: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+    """Each stored row of a valid matrix with its non-zero entries as an array of
+    (col_idx, value), ascending by column."""
+    v = valid_rows(rows, valid)
+    dense = F.transform(F.col("dense"), lambda x, i: F.struct(i.cast("bigint").alias("col_idx"),
+                                                              x.alias("value")))
+    sparse = F.transform(F.arrays_zip(F.col("sparse.indices").alias("i"), F.col("sparse.values").alias("v")),
+                         lambda e: F.struct(e["i"].cast("bigint").alias("col_idx"), e["v"].alias("value")))
+    all_entries = F.when(F.col("dense").isNotNull(), dense).otherwise(sparse)
+    return v.select("matrix_name", "row_idx", "n", "w",
+                    F.filter(all_entries, lambda e: e["value"] != 0).alias("nz"))
 
 
 def transpose(rows: DataFrame) -> DataFrame:
@@ -102,12 +119,12 @@ def transpose(rows: DataFrame) -> DataFrame:
     Non-zero entries are grouped by (matrix, column); columns without any
     non-zero entry come from the matrix width and are all zeros.
     """
-    mats = valid_matrices(rows)
-    cols = entries(rows).groupBy("matrix_name", "col_idx").agg(
+    valid = valid_table(rows)
+    cols = entries(rows, valid).groupBy("matrix_name", "col_idx").agg(
         F.map_from_entries(F.collect_list(F.struct("row_idx", "value"))).alias("m"))
-    grid = mats.select("matrix_name", "n",
-                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("w").cast("bigint") - 1))
-                       .alias("col_idx"))
+    grid = valid.select("matrix_name", "n",
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("w").cast("bigint") - 1))
+                        .alias("col_idx"))
     full = grid.join(cols, ["matrix_name", "col_idx"], "left")
     values = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1),
                          lambda r: F.coalesce(F.element_at(F.col("m"), r), F.lit(0.0)))
@@ -117,16 +134,20 @@ def transpose(rows: DataFrame) -> DataFrame:
 def column_gram(rows: DataFrame) -> DataFrame:
     """A'A of every valid matrix for column pairs i <= j, zeros included.
 
-    Products are formed within each stored row (a join on the row key), so a
-    tall matrix is summed across all tasks.
+    Each stored row emits the products of its own non-zero pairs, which are
+    summed per (matrix, i, j) with map-side partial aggregation, so a tall
+    matrix is summed across all tasks and no join is needed.
     """
-    e = entries(rows)
-    left = e.select("matrix_name", "row_idx", F.col("col_idx").alias("i"), F.col("value").alias("vi"))
-    right = e.select("matrix_name", "row_idx", F.col("col_idx").alias("j"), F.col("value").alias("vj"))
-    sums = (left.join(right, ["matrix_name", "row_idx"]).where(F.col("i") <= F.col("j"))
-            .groupBy("matrix_name", "i", "j").agg(F.sum(F.col("vi") * F.col("vj")).alias("value")))
-    grid = (valid_matrices(rows)
-            .select("matrix_name", "w", F.explode(F.sequence(F.lit(0), F.col("w") - 1)).alias("i"))
+    valid = valid_table(rows)
+    per_row = _row_entries(rows, valid)
+    pairs = F.flatten(F.transform("nz", lambda a: F.transform(
+        F.filter("nz", lambda b: b["col_idx"] >= a["col_idx"]),
+        lambda b: F.struct(a["col_idx"].alias("i"), b["col_idx"].alias("j"),
+                           (a["value"] * b["value"]).alias("p")))))
+    sums = (per_row.select("matrix_name", F.explode(pairs).alias("q"))
+            .groupBy("matrix_name", F.col("q.i").alias("i"), F.col("q.j").alias("j"))
+            .agg(F.sum("q.p").alias("value")))
+    grid = (valid.select("matrix_name", "w", F.explode(F.sequence(F.lit(0), F.col("w") - 1)).alias("i"))
             .select("matrix_name", F.col("i").cast("bigint").alias("i"),
                     F.explode(F.sequence(F.col("i").cast("bigint"), F.col("w").cast("bigint") - 1))
                     .alias("j")))
