@@ -23,6 +23,9 @@ _PARTIAL_SCHEMA = "key bigint, n bigint, values array<double>"
 # aggregation adds them on the executors.
 DIRECT_SUM_MAX_PARTITIONS = 64
 
+# ... and only while partitions x matrix cells stays below this many numbers.
+DIRECT_SUM_MAX_CELLS = 8_000_000
+
 
 @dataclass(frozen=True)
 class GramSum:
@@ -54,7 +57,8 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
     partials = cols_df.mapInArrow(run, _PARTIAL_SCHEMA)
     shape = (width, width) if p is None else (width, p)
     out: dict[int, list] = {}
-    if cols_df.rdd.getNumPartitions() <= DIRECT_SUM_MAX_PARTITIONS:
+    parts = cols_df.rdd.getNumPartitions()
+    if parts <= DIRECT_SUM_MAX_PARTITIONS and parts * shape[0] * shape[1] <= DIRECT_SUM_MAX_CELLS:
         for r in partials.collect():
             entry = out.setdefault(int(r["key"]), [0, np.zeros(shape[0] * shape[1])])
             entry[0] += int(r["n"])

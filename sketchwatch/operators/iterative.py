@@ -83,3 +83,33 @@ def _apply(df: DataFrame, v: np.ndarray, width: int, features: str, normalize: b
     if 0 not in res:
         return np.zeros_like(v)
     return res[0].matrix
+
+
+def range_finder_fold(rows: DataFrame, model, *, features: str = "features",
+                      normalize: bool = True):
+    """Randomized update with ``p`` probes, for vectors too wide for an ``m x m``
+    matrix on the driver: two passes over the batch rows ``A``.
+
+    1. ``Y = (A'A + S'S) Omega`` from ``A'(A Omega)``; ``Q`` = orthonormal basis of ``Y``.
+    2. ``B = Q'(A'A + S'S)Q`` from ``A'(A Q)``; the eigenpairs of the ``p x p`` matrix
+       ``B`` mapped back through ``Q`` give the basis and the shrunk sketch.
+    Only ``m x p`` and ``p x p`` matrices reach the driver.
+    """
+    from .update import fold_spectrum, probe_matrix, top_eigenpairs
+    omega = probe_matrix(model)
+    s = model.state if model.state is not None else np.zeros((0, model.m))
+    cached = rows.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        y = _apply_right(cached, omega, model.m, features, normalize) + s.T @ (s @ omega)
+        q, _ = np.linalg.qr(y)
+        z = _apply_right(cached, q, model.m, features, normalize) + s.T @ (s @ q)
+    finally:
+        cached.unpersist()
+    b = q.T @ z
+    vals, v = top_eigenpairs(b)
+    return fold_spectrum(model, vals, q @ v)
+
+
+def _apply_right(df: DataFrame, right: np.ndarray, width: int, features: str, normalize: bool) -> np.ndarray:
+    res = keyed_products(df, features=features, width=width, normalize=normalize, right=right)
+    return res[0].matrix if 0 in res else np.zeros((width, right.shape[1]))

@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 
 from ..functions.vectors import l2_normalize
 from ..operators.gram import keyed_products
-from ..operators.iterative import subspace_eigenpairs
+from ..operators.iterative import range_finder_fold, subspace_eigenpairs
 from ..operators.score import normal_count, percentage_split, rank_within, residual_score, threshold_split
 from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, UPDATES
 from ..sources.models import load_in_force, read_versions, write_versions
@@ -224,7 +224,7 @@ class Detector:
         train = staged.where(F.col(rcol) == TRAIN)
         monitor = staged.where(F.col(rcol) == MONITOR)
         train_grams = {}
-        if cfg.update != "distributed" and any(c.get(TRAIN) for c in counts.values()):
+        if not self._uses_passes() and any(c.get(TRAIN) for c in counts.values()):
             train_grams = keyed_products(train, features=cfg.features, width=cfg.width,
                                          key=bcol, normalize=True)
 
@@ -272,10 +272,18 @@ class Detector:
         self.model = model
 
     # -- updates ---------------------------------------------------------------------
+    def _uses_passes(self) -> bool:
+        """Updates that read the rows directly instead of one Gram matrix."""
+        cfg = self.config
+        return cfg.update == "distributed" or (
+            cfg.update == "randomized" and cfg.probes is not None and cfg.probes < cfg.width)
+
     def _fold(self, model: SubspaceModel, rows: DataFrame, gram) -> SubspaceModel:
         cfg = self.config
         if cfg.update == "distributed":
             return self._fold_distributed(model, rows)
+        if self._uses_passes():
+            return range_finder_fold(rows, model, features=cfg.features)
         if gram is None or gram.n == 0:
             return model
         return fold_gram(model, gram.matrix)
@@ -298,7 +306,7 @@ class Detector:
     def _learn_from_monitor(self, model: SubspaceModel, rows: DataFrame, b: int, n: int):
         cfg = self.config
         if cfg.threshold is not None:
-            if cfg.update == "distributed":
+            if self._uses_passes():
                 normal = residual_score(rows, model.basis, features=cfg.features,
                                         width=cfg.width).where(F.col("score") < cfg.threshold)
                 normal = normal.drop("score")
@@ -322,7 +330,7 @@ class Detector:
                                  max_group_rows=cfg.max_window_group_rows,
                                  group_sizes={(b,): n})
             normal = ranked.where(F.col("score_rank") < F.lit(n_normal)).drop("score", "score_rank")
-            if cfg.update != "distributed":
+            if not self._uses_passes():
                 n_out = n - n_normal
                 if n_normal:
                     gram = keyed_products(normal, features=cfg.features, width=cfg.width,
@@ -330,11 +338,11 @@ class Detector:
                     if gram is not None and gram.n:
                         model = fold_gram(model, gram.matrix)
                 return model, n_out
-        # distributed update from the normal rows
+        # updates that read the normal rows directly
         if n_normal is None:
             n_normal = normal.count()
         if n_normal:
-            model = self._fold_distributed(model, normal)
+            model = self._fold(model, normal, None)
         return model, n - n_normal
 
     # -- outputs ---------------------------------------------------------------------

@@ -135,3 +135,26 @@ def test_untrained_monitor_rows_are_quarantined(spark, scratch):
     q = spark.read.parquet(tables.quarantine)
     assert q.count() == len(BATCH1)
     assert {r["reason"] for r in q.collect()} == {"untrained"}
+
+
+def test_few_probe_randomized_equals_deterministic_when_probes_cover_the_rank(spark, scratch):
+    rng = np.random.default_rng(9)
+    basis = rng.standard_normal((3, 16))
+    rows = []
+    for b in range(4):
+        for i in range(25):
+            role = "train" if b == 0 or i < 5 else "monitor"
+            x = rng.standard_normal(3) @ basis
+            if role == "monitor" and i % 6 == 0:
+                x = rng.standard_normal(16)
+            rows.append((b * 100 + i, b, role, [float(v) for v in x]))
+    df = spark.createDataFrame(rows, "point_id bigint, batch_id bigint, role string, features array<double>")
+    out = {}
+    for name, kw in (("det", dict(update="deterministic")), ("few", dict(update="randomized", probes=12))):
+        tables = DetectorTables(f"{scratch}/{name}")
+        Detector(spark, DetectorConfig(width=16, threshold=0.5, **kw), tables).process(df, epoch=0)
+        out[name] = {r["point_id"]: (r["score"], r["is_outlier"]) for r in read_results(spark, tables).collect()}
+    assert out["det"].keys() == out["few"].keys()
+    for k, (score, flag) in out["det"].items():
+        assert out["few"][k][0] == pytest.approx(score, abs=1e-9)
+        assert out["few"][k][1] == flag
