@@ -60,7 +60,7 @@ def threshold_counts(scored: DataFrame, thresholds) -> DataFrame:
     return scored.sparkSession.createDataFrame(rows, "threshold double, n_outliers bigint, share double")
 
 
-def alert_streaks(verdicts: DataFrame, min_length: int = 3) -> DataFrame:
+def alert_streaks(verdicts: DataFrame, min_length: int = 3, max_group_rows: int | None = None) -> DataFrame:
     """Maximal runs of consecutive outliers per host in (captured_at, point_id) order.
 
     A run is identified by the number of normal readings before it: the
@@ -70,9 +70,9 @@ def alert_streaks(verdicts: DataFrame, min_length: int = 3) -> DataFrame:
     """
     rows = verdicts.where(F.col("host").isNotNull())
     order = ["captured_at", "point_id"]
-    all_ranked = rank_within(rows, ["host"], order, rank_col="_r_all")
+    all_ranked = rank_within(rows, ["host"], order, rank_col="_r_all", max_group_rows=max_group_rows)
     outliers = all_ranked.where(F.col("is_outlier"))
-    out_ranked = rank_within(outliers, ["host"], order, rank_col="_r_out")
+    out_ranked = rank_within(outliers, ["host"], order, rank_col="_r_out", max_group_rows=max_group_rows)
     runs = out_ranked.withColumn("_run", F.col("_r_all") - F.col("_r_out"))
     first = F.min_by("point_id", F.struct(*order))
     last = F.max_by("point_id", F.struct(*order))

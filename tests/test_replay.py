@@ -83,3 +83,17 @@ def test_distributed_rank_equals_window(spark):
     assert flagged == {0: 20, 1: 20, 2: 20}
     lowest_outlier = split.where("is_outlier").groupBy("batch_id").min("score_rank").collect()
     assert {r[1] for r in lowest_outlier} == {180}
+
+
+def test_resume_from_saved_model(spark, sf01, valid_points):
+    from sketchwatch.sources.models import require_in_force
+    from sketchwatch.sources.points import table
+    saved = require_in_force(table(spark, sf01, "saved_models"), "fleet-main")
+    model = no.SketchOracle(16, saved.k, saved.l)
+    model.rows = saved.state.copy()
+    model.basis = saved.basis.copy()
+    later = valid_points[valid_points.batch_id > saved.batch_id]
+    exp, _ = no.replay(later, m=16, k=3, l=4, threshold=0.7, model=model)
+    for r in exp:
+        r["detect_seq"] += saved.detect_seq
+    _compare(exp, T.resume_replay(spark, sf01), ["is_outlier", "detect_seq", "batch_id"])
