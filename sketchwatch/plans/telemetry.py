@@ -251,10 +251,12 @@ def rescore_all_runs(spark: SparkSession, folder: str) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], "run_name string, point_id bigint, score double")
     names = sorted(runs)
-    keyed = pts.crossJoin(F.broadcast(spark.createDataFrame(
-        [(i, n) for i, n in enumerate(names)], "run_key bigint, run_name string")))
+    # One copy of each reading per run, made inside the scan's tasks: the run
+    # count is bounded by the model table, so no join or shuffle is needed.
+    keyed = pts.withColumn("run_key", F.explode(F.array(*[F.lit(i) for i in range(len(names))])))
     scored = residual_score(keyed, {i: runs[n] for i, n in enumerate(names)}, width=WIDTH, key="run_key")
-    return scored.select("run_name", "point_id", "score")
+    run_name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("run_key").cast("int") + 1)
+    return scored.select(run_name.alias("run_name"), "point_id", "score")
 
 
 # -- frozen model --------------------------------------------------------------------------
