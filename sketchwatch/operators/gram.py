@@ -37,13 +37,18 @@ class GramSum:
 def keyed_products(df: DataFrame, *, features: str = "features", width: int,
                    key: str | None = None, normalize: bool = True,
                    basis_by_key: dict | None = None, max_score: float | None = None,
-                   right: np.ndarray | None = None) -> dict[int, GramSum]:
+                   right: np.ndarray | None = None,
+                   max_partitions: int | None = None) -> dict[int, GramSum]:
     """Sum ``Y'Y`` (or ``Y'(Y right)``) per key over the rows of ``df``.
 
     ``features`` must hold exactly ``width`` finite values per row. With
     ``normalize`` each row is scaled to unit length first. ``basis_by_key`` and
     ``max_score`` restrict each key to rows scoring below ``max_score`` against
     that key's basis. Returns {key: GramSum}; keys without rows are absent.
+
+    ``max_partitions`` is an upper bound on the partitions of ``df`` when the
+    caller knows one (a filter over a table whose partitions it has counted);
+    it spares planning ``df`` again just to count them.
     """
     cols = [features] + ([key] if key else [])
     cols_df = df.select(*cols)
@@ -57,7 +62,7 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
     partials = cols_df.mapInArrow(run, _PARTIAL_SCHEMA)
     shape = (width, width) if p is None else (width, p)
     out: dict[int, list] = {}
-    parts = cols_df.rdd.getNumPartitions()
+    parts = max_partitions if max_partitions is not None else cols_df.rdd.getNumPartitions()
     if parts <= DIRECT_SUM_MAX_PARTITIONS and parts * shape[0] * shape[1] <= DIRECT_SUM_MAX_CELLS:
         for r in partials.collect():
             entry = out.setdefault(int(r["key"]), [0, np.zeros(shape[0] * shape[1])])

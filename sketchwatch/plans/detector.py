@@ -171,6 +171,7 @@ class Detector:
     sinks: tuple = ()
     after_outputs: Callable[[int, list], None] | None = None
     model: SubspaceModel | None = field(default=None, init=False)
+    _parts: int | None = field(default=None, init=False, repr=False)
 
     # -- model state -------------------------------------------------------------
     def _model_before(self, first_batch: int) -> SubspaceModel:
@@ -220,13 +221,16 @@ class Detector:
              .write.mode("overwrite").partitionBy(bcol).parquet(path))
             staged = spark.read.parquet(path).withColumn(bcol, F.col(bcol).cast("bigint"))
         batches = sorted(counts)
+        # Filters by batch keep (or prune) these partitions, so this count bounds
+        # every per-batch pass below and is planned only once.
+        self._parts = staged.rdd.getNumPartitions()
         model = self._model_before(batches[0])
         train = staged.where(F.col(rcol) == TRAIN)
         monitor = staged.where(F.col(rcol) == MONITOR)
         train_grams = {}
         if not self._uses_passes() and any(c.get(TRAIN) for c in counts.values()):
             train_grams = keyed_products(train, features=cfg.features, width=cfg.width,
-                                         key=bcol, normalize=True)
+                                         key=bcol, normalize=True, max_partitions=self._parts)
 
         versions, bases, seqs, untrained, log = [], {}, {}, [], {}
         for b in batches:
@@ -314,7 +318,8 @@ class Detector:
             else:
                 res = keyed_products(rows, features=cfg.features, width=cfg.width,
                                      key=cfg.batch_col, normalize=True,
-                                     basis_by_key={b: model.basis}, max_score=cfg.threshold)
+                                     basis_by_key={b: model.basis}, max_score=cfg.threshold,
+                                     max_partitions=self._parts)
                 gram = res.get(b)
                 n_normal = 0 if gram is None else gram.n
                 n_out = n - n_normal
