@@ -48,6 +48,19 @@ def test_training_gram_and_sketch(spark):
     assert np.allclose(model.sketch_gram(), np.diag([1, 0, 0, 0, 0]))
 
 
+def test_partition_bound_picks_either_summing_path(spark):
+    """A known partition bound gives the same sums as counting the partitions,
+    whether the partials are added on the Spark driver or by a keyed aggregation."""
+    df = feed(spark).repartition(3)
+    counted = keyed_products(df, width=5, key="batch_id")
+    for bound in (3, 1000):
+        given = keyed_products(df, width=5, key="batch_id", max_partitions=bound)
+        assert sorted(given) == sorted(counted)
+        for k in counted:
+            assert given[k].n == counted[k].n
+            assert np.allclose(given[k].matrix, counted[k].matrix)
+
+
 @pytest.mark.parametrize("update", ["deterministic", "exact", "randomized", "distributed"])
 def test_scores_verdicts_and_feedback(spark, scratch, update):
     cfg = DetectorConfig(width=5, threshold=0.7, update=update)
