@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchwatch.plans.workspace import checkpoint_reliably
+from sketchwatch.plans.workspace import checkpoint_reliably, run_dir
 
 #: Shorter lines, such as headings and single words, always stay.
 MIN_WORDS = 5
@@ -35,31 +35,37 @@ def _keyed(documents: DataFrame) -> DataFrame:
                             F.xxhash64("text").alias("print"), F.split("text", "\n").alias("lines"))
 
 
+def _half_lengths(n: Column) -> list[Column]:
+    """Lengths of the halves at the front (two) and at the back (two) of a line of ``n`` words."""
+    return [F.floor(x / 2).cast("int") for x in (n, n - 1, n + 1, n)]
+
+
 def _halves(words: Column) -> Column:
     """Hashes of a line's halves; lines one word apart have the intact half in common."""
     n = F.size(words)
-
-    def half(side: int, length: Column) -> Column:
-        length = length.cast("int")
-        piece = F.slice(words, 1, length) if side == 0 else F.slice(words, n - length + 1, length)
-        return F.struct(F.xxhash64(F.lit(side), length, piece).alias("key"), F.lit(side).alias("side"), length.alias("length"))
-
-    return F.array_distinct(F.array(half(0, F.floor(n / 2)), half(0, F.floor((n - 1) / 2)),
-                                    half(1, F.ceil(n / 2)), half(1, F.ceil((n - 1) / 2))))
+    lengths = _half_lengths(n)
+    piece = [F.slice(words, 1, k) if i < 2 else F.slice(words, n - k + 1, k) for i, k in enumerate(lengths)]
+    keys = [F.xxhash64(F.lit(i // 2), k, p) for i, (k, p) in enumerate(zip(lengths, piece))]
+    # Of equal lengths, the second is left out.
+    return F.array(keys[0], F.when(n % 2 == 0, keys[1]), keys[2], F.when(n % 2 == 1, keys[3]))
 
 
 def _variants(words: Column, side: Column, length: Column) -> Column:
     """Fingerprints of the line and of its variants with one word outside the intact half left out."""
     n = F.size(words)
-    padded = F.concat(F.array(F.lit("")), words, F.array(F.lit("")))
-    pair = lambda i, j: F.xxhash64(F.get(padded, i), F.get(padded, j))
-    whole = F.aggregate(F.sequence(F.lit(1), n + 1), F.lit(0).cast("long"), lambda sum_, i: sum_.bitwiseXOR(pair(i - 1, i)))
     begin, end = F.when(side == 0, length + 1).otherwise(1), F.when(side == 0, n).otherwise(n - length)
-    fewer = F.transform(F.sequence(begin, end), lambda i: F.struct(
-        (n - 1).alias("n"), pair(i - 1, i).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1)).alias("change")))
-    changes = F.concat(F.array(F.struct(n.alias("n"), F.lit(0).cast("long").alias("change"))), fewer)
-    return F.transform(F.array(whole), lambda total: F.transform(changes, lambda v: F.xxhash64(
-        v["n"], total.bitwiseXOR(v["change"]))))[0]
+    # An array of one binds a value to a name, so that it isn't computed again for each word.
+    bound = lambda value, body: F.transform(F.array(value), body)[0]
+
+    def with_pairs(padded: Column) -> Column:
+        pairs = F.zip_with(F.slice(padded, 1, n + 1), F.slice(padded, 2, n + 1), lambda x, y: F.xxhash64(x, y))
+        return bound(pairs, lambda pair: bound(
+            F.aggregate(pair, F.lit(0).cast("long"), lambda sum_, x: sum_.bitwiseXOR(x)),
+            lambda whole: F.concat(F.array(F.xxhash64(n, whole)), F.transform(F.sequence(begin, end), lambda i: F.xxhash64(
+                n - 1, whole.bitwiseXOR(F.get(pair, i - 1)).bitwiseXOR(F.get(pair, i)).bitwiseXOR(
+                    F.xxhash64(F.get(padded, i - 1), F.get(padded, i + 1))))))))
+
+    return bound(F.concat(F.array(F.lit("")), words, F.array(F.lit(""))), with_pairs)
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -82,22 +88,27 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lines = keyed.select("id", "print", F.posexplode("lines").alias("line", "text")).withColumn(
         "words", _words(F.col("text"))).where(F.size("words") >= min_words)
     hashed = lines.select(position.alias("at"), F.xxhash64(F.trim("text")).alias("hash"), "words")
-    first = hashed.select("at", "hash", _halves(F.col("words")).alias("halves")).groupBy("hash").agg(
-        F.min("at").alias("first"), F.any_value("halves").alias("halves"), F.count("*").alias("n"))
+    first = hashed.select("at", "hash", _halves(F.col("words")).alias("halves"), F.size("words").alias("words")).groupBy("hash").agg(
+        F.min("at").alias("first"), F.any_value("halves").alias("halves"), F.any_value("words").alias("words"),
+        F.count("*").alias("n"))
     equal = hashed.select("at", "hash").join(first.where("n > 1").select("hash", "first"), "hash").where(
         F.col("at") != F.col("first")).select("at.*", F.lit(True).alias("equal"), F.lit(None).cast(
             "struct<id:long,print:long,line:int>").alias("partner"))
 
-    halves = first.select("first", F.explode("halves").alias("half")).select("first", "half.*")
+    halves = first.select("first", "words", F.posexplode("halves").alias("which", "key")).where("key is not null")
     shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = halves.join(shared, "key").select("first.*", "key", "side", "length")
+    found = halves.join(shared, "key").select(
+        "first.*", "key", F.floor(F.col("which") / 2).cast("int").alias("side"),
+        F.get(F.array(*_half_lengths(F.col("words"))), F.col("which")).alias("length"))
     # Few lines are left here. They are written once, with their words, for the steps below.
     near = checkpoint_reliably(found.groupBy(*_POSITION[:2]).agg(
         F.collect_list(F.struct("line", "key", "side", "length")).alias("found")).join(keyed, _POSITION[:2]).select(
         "id", "print", F.explode("found").alias("of"), "lines").select(
         position_of("of.line"), "of.key", "of.side", "of.length", _words(F.get("lines", F.col("of.line"))).alias("words")))
     variants = near.select("at", F.explode(_variants(F.col("words"), F.col("side"), F.col("length"))).alias("v"), "key")
-    variants = variants.select("at", F.xxhash64("key", "v").alias("variant"))
+    table = f"{run_dir(documents.sparkSession, 'lines')}/variants"
+    variants.select("at", F.xxhash64("key", "v").alias("variant")).write.parquet(table)
+    variants = documents.sparkSession.read.parquet(table)
     earliest = variants.groupBy("variant").agg(F.min("at").alias("partner"), F.count("*").alias("n")).where("n > 1")
     pairs = variants.join(earliest, "variant").where(F.col("at") != F.col("partner")).select("at", "partner").distinct()
     texts = near.select("at", "words").dropDuplicates(["at"])
