@@ -52,9 +52,8 @@ def drop_earlier_passages(documents: DataFrame, length: int = WORDS, members: in
     words. Null ids come last, as one id; rows that repeat an id don't count against
     each other. Other columns are ignored.
     """
-    kind = Symbols(_words, _SIZE, length, length // 2, earlier_only=True)
-    texts = repeated_runs(documents, kind, members)
-    found = texts.select("print", "text", "runs").mapInPandas(
+    kind = Symbols(_words, _SIZE, length, length // 4, earlier_only=True)
+    found = repeated_runs(documents, kind, members).mapInPandas(
         _kept(length), "of long, n_words long, spans array<struct<start:long,end:long>>, kept string")
     first = documents.groupBy(F.xxhash64("text").alias("first_of")).agg(F.min(row_id()).alias("first"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.xxhash64("text").alias("print"))

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from sketchwatch.llm.textarrays import encoded, grouped, mix, prefix, runs, windows
 from sketchwatch.plans.workspace import run_dir
 
-#: Anchors of one gram that a bucket compares at once; more are split.
-MEMBERS = 8_000
+#: Texts with one gram that a bucket compares at once; more are split.
+MEMBERS = 32_000
 #: Windows that are sorted together, about.
 AT_ONCE = 1_500_000
 _ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -92,8 +92,10 @@ def _find_anchors(kind: Symbols):
                 values, _, bounds = kind.read(texts[a:b])
                 places, grams = anchors(values, bounds, kind.window, kind.gram)
                 owner = np.searchsorted(bounds, places, side="right") - 1
+                new = np.zeros(len(places), dtype=bool)
+                new[np.unique(mix(grams ^ mix(owner.astype(np.uint64))), return_index=True)[1]] = True
                 yield pd.DataFrame({"gram": grams.view(np.int64), "print": batch["print"].to_numpy()[a:b][owner],
-                                    "place": (places - bounds[owner]).astype(np.int32)})
+                                    "place": (places - bounds[owner]).astype(np.int32), "new": new})
     return run
 
 
@@ -126,20 +128,19 @@ def _cut(kind: Symbols):
     return run
 
 
-def _matrix(pieces: list[bytes], size: int, wide: int, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols next to each gram, the nearest first, and their number."""
+def _sums(pieces: list[bytes], kind: Symbols, backwards: bool, odd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the nearest 0, 1, 2 ... symbols beside each gram, and how many there are."""
+    wide, size = kind.around, kind.size
     fill = bytes.rjust if backwards else bytes.ljust
-    data = np.frombuffer(b"".join([fill(piece, wide * size, b"\0") for piece in pieces]), dtype=np.uint8)
-    values = np.zeros((len(pieces) * wide, 8), dtype=np.uint8)
-    values[:, :size] = data.reshape(-1, size)
-    values = mix(values.view("<u8").reshape(len(pieces), wide) + _ODD)
-    return values[:, ::-1] if backwards else values, np.array([len(piece) // size for piece in pieces])
-
-
-def _sums(values: np.ndarray, odd: int) -> np.ndarray:
-    """Fingerprints of the first 0, 1, 2 ... symbols of each row."""
-    steps = np.array([pow(odd, i, 1 << 64) for i in range(values.shape[1])], dtype=np.uint64)
-    return np.pad(np.cumsum(values * steps, axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
+    steps = np.array([pow(odd, i, 1 << 64) for i in range(wide)], dtype=np.uint64)
+    sums = np.zeros((len(pieces), wide + 1), dtype=np.uint64)
+    for a in range(0, len(pieces), 1_000):
+        data = b"".join([fill(piece, wide * size, b"\0") for piece in pieces[a:a + 1_000]])
+        values = np.zeros((len(data) // size, 8), dtype=np.uint8)
+        values[:, :size] = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
+        values = mix(values.view("<u8").reshape(-1, wide) + _ODD)
+        np.cumsum((values[:, ::-1] if backwards else values) * steps, axis=1, out=sums[a:a + 1_000, 1:])
+    return sums, np.array([len(piece) // size for piece in pieces])
 
 
 def _settle(rows: pd.DataFrame, kind: Symbols) -> Iterator[tuple[np.ndarray, ...]]:
@@ -149,40 +150,40 @@ def _settle(rows: pd.DataFrame, kind: Symbols) -> Iterator[tuple[np.ndarray, ...
     that are repeated for certain, else that of a window to compare across buckets.
     """
     wide = kind.around
-    before, n_before = _matrix(rows["before"].tolist(), kind.size, wide, True)
-    after, n_after = _matrix(rows["after"].tolist(), kind.size, wide, False)
-    left = np.arange(wide + 1)
-    keys = mix(_sums(before, 0x9E3779B97F4A7C15) ^ mix(_sums(after, 0xC2B2AE3D27D4EB4F)[:, ::-1] + left.astype(np.uint64)))
-    keys = mix(keys ^ rows["gram"].to_numpy().view(np.uint64)[:, None])
-    row, at = np.nonzero((left <= n_before[:, None]) & (wide - left <= n_after[:, None]))
-    if not len(row):
-        return
-    split = rows["split"].to_numpy()
-    own = keys[row, at]
-    parted = mix(own ^ rows["part"].to_numpy().view(np.uint64)[row])
-    order = np.argsort(parted)
-    row, at, own, parted = row[order], at[order], own[order], parted[order]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(parted) != 0]))
-    sizes = np.diff(np.append(first, len(row)))
-    if kind.earlier_only:
-        ids = rows["id"].to_numpy()[row]
-        repeated = np.repeat(np.minimum.reduceat(ids, first), sizes) < ids
-        open_ = ~repeated
-    else:
-        times = rows["places"].map(len).to_numpy()[row]
-        repeated = np.repeat(np.add.reduceat(times, first), sizes) > 1
-        open_ = np.zeros(len(row), dtype=bool)
-        open_[first] = True
-    found, where = row[repeated], at[repeated]
-    if len(found):
-        most, least = np.full(len(rows), -1), np.full(len(rows), wide + 1)
-        np.maximum.at(most, found, where)
-        np.minimum.at(least, found, where)
-        hit = np.flatnonzero(most >= 0)
+    before, n_before = _sums(rows["before"].tolist(), kind, True, 0x9E3779B97F4A7C15)
+    after, n_after = _sums(rows["after"].tolist(), kind, False, 0xC2B2AE3D27D4EB4F)
+    gram, part, split = rows["gram"].to_numpy().view(np.uint64), rows["part"].to_numpy().view(np.uint64), rows["split"].to_numpy()
+    ids, times = rows["id"].to_numpy(), rows["places"].map(len).to_numpy()
+    most, least = np.full(len(rows), -1), np.full(len(rows), wide + 1)
+    several = max(1, AT_ONCE // len(rows))
+    for begin in range(0, wide + 1, several):
+        # Windows that reach `left` symbols to the left of the gram, and so far to its right.
+        left = np.arange(begin, min(begin + several, wide + 1))
+        row, at = np.nonzero((left <= n_before[:, None]) & (wide - left <= n_after[:, None]))
+        if not len(row):
+            continue
+        at = left[at]
+        own = mix(mix(before[row, at] ^ mix(after[row, wide - at] + at.astype(np.uint64))) ^ gram[row])
+        parted = mix(own ^ part[row])
+        order = np.argsort(parted)
+        row, at, own, parted = row[order], at[order], own[order], parted[order]
+        first = np.flatnonzero(np.concatenate([[True], parted[1:] != parted[:-1]]))
+        sizes = np.diff(np.append(first, len(row)))
+        if kind.earlier_only:
+            repeated = np.repeat(np.minimum.reduceat(ids[row], first), sizes) < ids[row]
+            open_ = ~repeated
+        else:
+            repeated = np.repeat(np.add.reduceat(times[row], first), sizes) > 1
+            open_ = np.zeros(len(row), dtype=bool)
+            open_[first] = True
+        np.maximum.at(most, row[repeated], at[repeated])
+        np.minimum.at(least, row[repeated], at[repeated])
+        open_ &= split[row]
+        if open_.any():
+            yield row[open_], -at[open_], -at[open_], own[open_].view(np.int64) | 1
+    hit = np.flatnonzero(most >= 0)
+    if len(hit):
         yield hit, -most[hit], -least[hit], np.zeros(len(hit), dtype=np.int64)
-    open_ &= split[row]
-    if open_.any():
-        yield row[open_], -at[open_], -at[open_], own[open_].view(np.int64) | 1
 
 
 def _compare(kind: Symbols):
@@ -234,13 +235,14 @@ def repeated_runs(documents: DataFrame, kind: Symbols, members: int = MEMBERS) -
     spark = documents.sparkSession
     keyed = documents.select(row_id().alias("id"), F.xxhash64("text").alias("print"), "text")
     table = f"{run_dir(spark, 'anchors')}/anchors"
-    keyed.select("print", "text").mapInPandas(_find_anchors(kind), "gram long, print long, place int").write.parquet(table)
+    keyed.select("print", "text").mapInPandas(_find_anchors(kind), "gram long, print long, place int, new boolean").write.parquet(table)
     found = spark.read.parquet(table)
-    frequent = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select(
-        "gram", F.ceil(F.col("n") / members).cast("int").alias("parts"))
+    frequent = found.groupBy("gram").agg(F.count("*").alias("n"), F.count_if("new").alias("texts")).where("n > 1").select(
+        "gram", F.ceil(F.col("texts") / members).cast("int").alias("parts"))
     shared = found.join(frequent, "gram").groupBy("print").agg(F.collect_set(F.struct("gram", "place", "parts")).alias("found"))
+    # Both uses below take all columns, so that the texts are shuffled once.
     texts = keyed.groupBy("print").agg(F.first("text").alias("text"), F.min("id").alias("id"), F.count("*").alias("copies"))
-    cut = texts.join(shared, "print").select("print", "id", "text", "found").mapInPandas(
+    cut = texts.join(shared, "print").mapInPandas(
         _cut(kind), "gram long, part long, split boolean, print long, id long, places array<int>, before binary, after binary")
     laid = cut.repartitionByRange("gram", "part").sortWithinPartitions("gram", "part")
     settled = laid.mapInPandas(_compare(kind), "print long, id long, places array<int>, low int, high int, key long")

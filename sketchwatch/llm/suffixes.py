@@ -41,8 +41,8 @@ def drop_repeated_bytes(documents: DataFrame, length: int = LENGTH, members: int
     empty texts have no bytes. Rows that repeat a text are occurrences of their own;
     other columns are ignored.
     """
-    kind = Symbols(_bytes, 1, length, length // 2, earlier_only=False)
-    found = repeated_runs(documents, kind, members).select("print", "text", "copies", "runs").mapInPandas(
+    kind = Symbols(_bytes, 1, length, length // 4, earlier_only=False)
+    found = repeated_runs(documents, kind, members).mapInPandas(
         _kept(length), "of long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"))
     return rows.join(found, F.col("print") == F.col("of")).select("doc_id", "n_bytes", "spans", "kept")
