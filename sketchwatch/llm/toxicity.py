@@ -127,19 +127,25 @@ def evidence(text, built: ahocorasick.Automaton) -> float:
     return total
 
 
+def _least_phrase(words: Column, seed: int) -> Column:
+    """Least hash of any five words in a row, which near copies mostly have in common."""
+    return F.transform(F.array(words), lambda all_: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_) - 4, F.lit(1))),
+        lambda i: F.xxhash64(F.lit(seed), F.slice(all_, i, 5)))))[0]
+
+
 def learn(labelled: DataFrame, check: DataFrame | None = None) -> Model:
     """Learn insults from ``labelled`` and the curve from ``check`` (both ``text``, ``toxic``).
 
     Both must be bounded samples. Copies, and nearly all near copies, count once:
-    texts that share their least word hash are taken for one text, twice over. Rows
+    texts whose phrases have the same least hash, for either of two, are taken for one. Rows
     with null text or label are ignored; without toxic examples the built-in insults
     and curve stand.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    texts = labelled.where("text is not null and toxic is not null").select(words.alias("words"), "toxic")
-    for seed in (1, 2):
-        texts = texts.withColumn("family", F.array_min(F.transform(
-            "words", lambda w: F.xxhash64(F.lit(seed), w)))).dropDuplicates(["family"])
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    texts = labelled.where("text is not null and toxic is not null").select("toxic", F.array_distinct(words).alias("words"), *(
+        _least_phrase(words, seed).alias(f"family{seed}") for seed in (1, 2)))
+    texts = texts.dropDuplicates(["family1"]).dropDuplicates(["family2"])
     found = texts.select(F.explode("words").alias("word"), "toxic").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     starts = F.transform(F.sequence(F.least(F.lit(4), F.length("word")), F.least(F.lit(12), F.length("word"))),
