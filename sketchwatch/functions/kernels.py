@@ -29,6 +29,9 @@ def batch_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
 
 def unit_rows(x: np.ndarray) -> np.ndarray:
     """Scale each row to unit length; zero rows stay zero."""
+    # Scaled first, so that squares of very large or small values neither overflow nor vanish.
+    largest = np.abs(x).max(axis=1, initial=0.0)
+    x = x / np.where(largest == 0.0, 1.0, largest)[:, None]
     norms = np.sqrt(np.einsum("ij,ij->i", x, x))
     return x / np.where(norms == 0.0, 1.0, norms)[:, None]
 

@@ -149,9 +149,9 @@ def _spread(df: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(parts, *keys)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+     .partitionBy(*by).parquet(path))
 
 
 @dataclass
@@ -174,13 +174,24 @@ class Detector:
     _parts: int | None = field(default=None, init=False, repr=False)
 
     # -- model state -------------------------------------------------------------
-    def _model_before(self, first_batch: int) -> SubspaceModel:
-        if self.model is not None and self.model.batch_id is not None \
-                and self.model.batch_id < first_batch:
+    def _model_before(self, first_batch: int, epoch: int) -> SubspaceModel:
+        """The newest model of all earlier micro-batches.
+
+        Late rows of a processed batch continue from it like any others; only a
+        replay of the same micro-batch starts again from the model before it.
+        """
+        if self.model is not None:
             return self.model
+        done = None
+        if exists(self.spark, self.tables.batches):
+            done = (self.spark.read.parquet(self.tables.batches).where(F.col("epoch") < epoch)
+                    .agg(F.max("batch_id"), F.max("n_updates"), F.coalesce(F.max("detect_seq"), F.lit(0))).first())
         if exists(self.spark, self.tables.models):
-            stored = load_in_force(read_versions(self.spark, self.tables.models),
-                                   self.config.run_name, before_batch=first_batch,
+            versions = read_versions(self.spark, self.tables.models)
+            if done is not None and done[0] is not None:
+                first_batch = max(first_batch, int(done[0]) + 1)
+                versions = versions.where((F.col("n_updates") <= done[1]) & (F.col("detect_seq") <= done[2]))
+            stored = load_in_force(versions, self.config.run_name, before_batch=first_batch,
                                    seed=self.config.seed, probes=self.config.probes)
             if stored is not None:
                 return stored
@@ -224,7 +235,7 @@ class Detector:
         # Filters by batch keep (or prune) these partitions, so this count bounds
         # every per-batch pass below and is planned only once.
         self._parts = staged.rdd.getNumPartitions()
-        model = self._model_before(batches[0])
+        model = self._model_before(batches[0], epoch)
         train = staged.where(F.col(rcol) == TRAIN)
         monitor = staged.where(F.col(rcol) == MONITOR)
         train_grams = {}
@@ -250,7 +261,7 @@ class Detector:
                     model, n_out = self._learn_from_monitor(model, monitor.where(F.col(bcol) == b),
                                                             b, n_mon)
             if model.trained:
-                model = model.with_counters(batch_id=b)
+                model = model.with_counters(batch_id=b if model.batch_id is None else max(b, model.batch_id))
                 versions.append(model)
             log[b] = [b, n_train, n_mon, model.n_updates, seq, n_out,
                       time.perf_counter() - t0 if seq is not None else None]
@@ -262,17 +273,20 @@ class Detector:
                                 seq_counts, sum(log[b][2] for b in bases), epoch)
         if untrained:
             _overwrite_partitions(
-                monitor.where(F.col(bcol).isin(untrained)).withColumn("reason", F.lit(UNTRAINED)),
-                self.tables.quarantine, bcol)
+                monitor.where(F.col(bcol).isin(untrained)).withColumn("reason", F.lit(UNTRAINED))
+                .withColumn("epoch", F.lit(epoch)),
+                self.tables.quarantine, bcol, "epoch")
         out_seconds = time.perf_counter() - t_out
         scored_rows = sum(log[b][2] for b in bases) or 1
         for b in bases:
             log[b][6] += out_seconds * log[b][2] / scored_rows
-        _overwrite_partitions(spark.createDataFrame(list(log.values()), BATCH_LOG_SCHEMA).coalesce(1),
-                              self.tables.batches, "batch_id")
+        _overwrite_partitions(spark.createDataFrame(list(log.values()), BATCH_LOG_SCHEMA)
+                              .withColumn("epoch", F.lit(epoch)).coalesce(1),
+                              self.tables.batches, "batch_id", "epoch")
         if self.after_outputs is not None:
             self.after_outputs(epoch, batches)
-        write_versions(spark, versions, cfg.run_name, self.tables.models)
+        latest = {version.batch_id: version for version in versions}
+        write_versions(spark, list(latest.values()), cfg.run_name, self.tables.models, epoch)
         self.model = model
 
     # -- updates ---------------------------------------------------------------------
@@ -369,17 +383,22 @@ class Detector:
                                       max_group_rows=cfg.max_window_group_rows,
                                       group_sizes=sizes)
         scored = _spread(scored.drop(cfg.role_col), n_rows, [cfg.batch_col, *cfg.id_cols])
-        _overwrite_partitions(scored, self.tables.results, cfg.batch_col)
+        # One partition for each batch and micro-batch: late rows add to a batch's results,
+        # and a replayed micro-batch replaces only its own.
+        _overwrite_partitions(scored.withColumn("epoch", F.lit(epoch)), self.tables.results,
+                              cfg.batch_col, "epoch")
         if self.sinks:
             written = (spark.read.parquet(self.tables.results)
                        .withColumn(cfg.batch_col, F.col(cfg.batch_col).cast("bigint"))
-                       .where(F.col(cfg.batch_col).isin(list(bases))))
+                       .where(F.col(cfg.batch_col).isin(list(bases)) & (F.col("epoch") == epoch))
+                       .drop("epoch"))
             for sink in self.sinks:
                 sink(written, seq_counts, epoch)
 
 
 def read_results(spark: SparkSession, tables: DetectorTables, batch_col: str = "batch_id") -> DataFrame:
-    return spark.read.parquet(tables.results).withColumn(batch_col, F.col(batch_col).cast("bigint"))
+    return (spark.read.parquet(tables.results).drop("epoch")
+            .withColumn(batch_col, F.col(batch_col).cast("bigint")))
 
 
 def training_log(spark: SparkSession, tables: DetectorTables) -> DataFrame:

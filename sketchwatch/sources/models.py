@@ -128,15 +128,18 @@ def version_row(model: SubspaceModel, run_name: str, written_at: _dt.datetime) -
 
 
 def write_versions(spark: SparkSession, models: list[SubspaceModel], run_name: str,
-                   path: str) -> None:
-    """Commit model versions, one partition per batch; rewriting a batch replaces it."""
+                   path: str, epoch: int = 0) -> None:
+    """Commit model versions, one partition per batch and micro-batch (``epoch``).
+
+    A replayed micro-batch replaces only its own versions.
+    """
     if not models:
         return
     now = _dt.datetime.now(_dt.timezone.utc)
     rows = [version_row(mdl, run_name, now) for mdl in models]
-    (spark.createDataFrame(rows, MODEL_SCHEMA).coalesce(1)
+    (spark.createDataFrame(rows, MODEL_SCHEMA).withColumn("epoch", F.lit(epoch)).coalesce(1)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", "epoch").parquet(path))
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:

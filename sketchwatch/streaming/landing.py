@@ -40,7 +40,9 @@ def landing_files(spark: SparkSession, root: str, *, path_prefix: str = "",
     with it, ``root`` is that one folder and holds ``[<host>/]<file>``.
     """
     reader = (spark.readStream.schema(TEXT_SCHEMA).format("text")
-              .option("wholetext", "true").option("recursiveFileLookup", "true"))
+              .option("wholetext", "true").option("recursiveFileLookup", "true")
+              # Files count however much older than the newest one they are.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(root)

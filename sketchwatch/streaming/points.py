@@ -52,7 +52,7 @@ def start(stream: DataFrame, tables: DetectorTables, config: DetectorConfig, *,
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Typed readings landing as parquet files, oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
