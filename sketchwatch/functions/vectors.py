@@ -14,10 +14,10 @@ WHITESPACE_CLASS = "[ \\t\\r\\n]"
 
 # A decimal number token: optional sign, digits with at most one point and digits on
 # at least one side, optional exponent with optional sign.
-NUMBER_TOKEN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TOKEN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # Spellings of non-finite values, any case, optional sign.
-NON_FINITE_TOKEN = "(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_TOKEN = "(?i)^[+-]?(nan|inf|infinity)\\z"
 
 # Reasons a text line is rejected, in the order they are checked.
 NOT_FINITE = "not_finite"
@@ -31,7 +31,7 @@ def _col(c) -> Column:
 
 def ascii_trim(text) -> Column:
     """Remove leading and trailing ASCII white space (Spark's trim only removes spaces)."""
-    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(_col(text), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
 
 
 def is_blank(text) -> Column:
@@ -84,12 +84,17 @@ def l2_norm(features) -> Column:
 def l2_normalize(features) -> Column:
     """Divide a vector by its Euclidean length; a zero vector is returned unchanged.
 
-    The norm is computed once per row and paired with each element through
-    ``array_repeat``, so it is not re-evaluated per element inside the lambda.
+    The vector is first divided by its largest magnitude, so squares of very large or
+    small values neither overflow nor vanish. Arrays of one element bind a value to a
+    name, so that neither divisor is computed again for each element.
     """
+    def divided(vector: Column, by: Column) -> Column:
+        return F.transform(F.array(by), lambda d: F.transform(
+            vector, lambda x: F.when(d == 0, x).otherwise(x / d)))[0]
+
     f = _col(features).cast("array<double>")
-    norms = F.array_repeat(l2_norm(f), F.size(f))
-    return F.zip_with(f, norms, lambda x, n: F.when(n == 0, x).otherwise(x / n))
+    scaled = divided(f, F.array_max(F.transform(f, F.abs)))
+    return F.transform(F.array(scaled), lambda v: divided(v, l2_norm(v)))[0]
 
 
 def normalized_role(role) -> Column:

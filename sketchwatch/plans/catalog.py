@@ -30,6 +30,10 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return L.reject_counts(vector_lines(spark, folder))
 
 
+def rejects_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return L.rejects_by_host(vector_lines(spark, folder))
+
+
 def dedupe_vector_lines(spark: SparkSession, folder: str) -> DataFrame:
     return L.collapse_deliveries(vector_lines(spark, folder))
 

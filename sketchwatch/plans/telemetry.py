@@ -262,7 +262,7 @@ def rescore_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 # -- frozen model --------------------------------------------------------------------------
 
 def frozen_model(spark: SparkSession, folder: str) -> SubspaceModel:
-    rows = training_rows(spark, folder).where(F.col("batch_id").isin(*FROZEN_TRAIN_BATCHES))
+    rows = valid_feature_rows(points(spark, folder).where(F.col("batch_id").isin(*FROZEN_TRAIN_BATCHES)), role="train")
     return fold_training_batches(spark, rows, SubspaceModel.empty("deterministic", WIDTH))
 
 
@@ -297,10 +297,9 @@ def replay_detector(spark: SparkSession, folder: str, *, update: str = "determin
     """
     pts = points(spark, folder)
     tables = DetectorTables(root or run_dir(spark, run_name))
-    once = pts.dropDuplicates(["point_id"])
     if after_batch is not None:
-        once = once.where(F.col("batch_id") > after_batch)
-    once = once.withColumn("reason", invalid_reason())
+        pts = pts.where(F.col("batch_id") > after_batch)
+    once = pts.dropDuplicates(["point_id"]).withColumn("reason", invalid_reason())
     (once.where(F.col("reason").isNotNull()).select("point_id", "batch_id", "reason")
      .write.mode("overwrite").parquet(tables.rejects))
     valid = (once.where(F.col("reason").isNull()).drop("reason")
@@ -322,6 +321,18 @@ def replay_exact(spark: SparkSession, folder: str) -> DataFrame:
     return res.select("point_id", "batch_id", "score", "is_outlier")
 
 
+def replay_distributed(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay whose every update, feedback included, is decomposed across the cluster."""
+    res, _ = replay_detector(spark, folder, update="distributed", run_name="replay-distributed")
+    return res.select("point_id", "batch_id", "detect_seq", "score", "is_outlier")
+
+
+def replay_randomized(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay whose every update, feedback included, goes through seeded random probes."""
+    res, _ = replay_detector(spark, folder, update="randomized", run_name="replay-randomized")
+    return res.select("point_id", "batch_id", "detect_seq", "score", "is_outlier")
+
+
 def replay_percentage(spark: SparkSession, folder: str) -> DataFrame:
     res, _ = replay_detector(spark, folder, threshold=None, fraction=PERCENTAGE,
                              run_name="replay-percentage")
@@ -392,8 +403,7 @@ def threshold_for_rate(spark: SparkSession, folder: str, share: float = TRAIN_FL
     """Threshold that flags ``share`` of the trusted training readings of the first
     day, and the share of monitored readings it flags."""
     model = frozen_model(spark, folder)
-    train = (valid_points(points(spark, folder), role="train")
-             .where(F.col("batch_id").isin(*FROZEN_TRAIN_BATCHES)))
+    train = valid_points(points(spark, folder).where(F.col("batch_id").isin(*FROZEN_TRAIN_BATCHES)), role="train")
     tscores = residual_score(train, model.basis, width=WIDTH)
     n = tscores.count()
     rank = math.ceil(n * (1.0 - share))
@@ -463,18 +473,17 @@ def compare_update_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_replayed_results(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
-    """Merge the batch outputs of a replay into a results table keyed by point_id,
-    every batch delivered ``deliveries`` times; a later delivery replaces an
-    earlier one, so the table holds each reading once however often it arrives."""
+    """Merge the outputs of a replay into a results table keyed by point_id, delivered
+    ``deliveries`` times; each merge writes the table's next version. A later delivery
+    replaces an earlier one, so the table holds each reading once however often it arrives."""
     res, tables = replay_detector(spark, folder, run_name="replay-upsert")
     cols = ["point_id", "batch_id", "score", "is_outlier"]
-    # Delivery d of batch b gets sequence number b * deliveries + d.
-    delivered = res.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(deliveries - 1))).alias("_d"))
-    delivered = delivered.withColumn("_seq", F.col("batch_id") * deliveries + F.col("_d")).drop("_d")
-    merged_path = f"{tables.root}/merged"
-    merge_by_key(None, delivered, "point_id", "_seq").drop("_seq") \
-        .write.mode("overwrite").parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    current = None
+    for delivery in range(deliveries):
+        path = f"{tables.root}/merged/version={delivery}"
+        merge_by_key(current, res.select(*cols, F.lit(delivery).alias("_seq")), "point_id", "_seq").write.parquet(path)
+        current = spark.read.parquet(path)
+    return current.drop("_seq")
 
 
 def merge_by_key(current: DataFrame | None, delivery: DataFrame, key: str, seq: str) -> DataFrame:
@@ -489,10 +498,18 @@ def merge_by_key(current: DataFrame | None, delivery: DataFrame, key: str, seq:
 
 # -- quality of the typed feed ------------------------------------------------------------
 
+def _set_aside(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a table of their own and return it."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def validate_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write readings that cannot be scored to a reject table, each with the reason."""
     once = points(spark, folder).dropDuplicates(["point_id"])
-    return (once.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
-            .select("point_id", "batch_id", "reason"))
+    return _set_aside(once.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
+                      .select("point_id", "batch_id", "reason"), "rejected-points")
 
 
 def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,13 +522,13 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def untrained_monitor_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Monitored readings of batches before the first batch with valid training rows."""
+    """Write monitored readings of batches before the first with valid training rows to a quarantine table."""
     valid = valid_points(points(spark, folder))
     first = valid.where(F.col("role") == "train").agg(F.min("batch_id")).first()[0]
     mon = valid.where(F.col("role") == "monitor")
     if first is not None:
         mon = mon.where(F.col("batch_id") < first)
-    return mon.select("point_id", "batch_id", F.lit("untrained").alias("reason"))
+    return _set_aside(mon.select("point_id", "batch_id", F.lit("untrained").alias("reason")), "untrained-points")
 
 
 # -- timing ---------------------------------------------------------------------------

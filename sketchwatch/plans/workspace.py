@@ -8,7 +8,6 @@ the same place, never with executor-local storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,9 +69,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def ensure_local_parent(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+def numbered_outputs(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers ``N`` of the outputs ``<path>/<name>=N``, those without rows included."""
+    if not exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{name}="))
 
 
 def mark_empty_output(spark: SparkSession, path: str) -> None:

@@ -17,8 +17,8 @@ UPDATE_CODES = {"G": "exact", "D": "deterministic", "R": "randomized", "Dist": "
 SINKS = {"P": "print", "S": "save"}
 
 N_ARGS = 10
-WHOLE_NUMBER = "^[0-9]+$"
-DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = "^[0-9]+\\z"
+DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def _code_map(codes: dict):

@@ -79,6 +79,19 @@ def reject_counts(lines: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("file_path").alias("n_files")))
 
 
+def rejects_by_host(lines: DataFrame, width: int = LINE_WIDTH) -> DataFrame:
+    """Invalid lines and the files holding them per host and reason, first deliveries only.
+
+    ``share`` is their part of all lines of the host that aren't blank; lines without
+    a host form one group.
+    """
+    classed = first_deliveries(lines).withColumn("reason", line_class("value", width)).where(F.col("reason") != BLANK)
+    counts = classed.groupBy("host", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("file_path").alias("n_files"))
+    total = F.sum("n_lines").over(Window.partitionBy("host"))
+    return counts.withColumn("share", F.col("n_lines") / total).where(F.col("reason") != VALID)
+
+
 def collapse_deliveries(lines: DataFrame) -> DataFrame:
     """One row per stored line with its first landing and delivery counts."""
     return lines.groupBy("file_path", "line_no").agg(
@@ -146,6 +159,20 @@ SELECT folder, reason, count(*) AS n_rows, count(DISTINCT file_path) AS n_files
 FROM r GROUP BY folder, reason
 """
 
+REJECTS_BY_HOST_SQL = rf"""
+WITH first AS (
+  SELECT DISTINCT ON (file_path, line_no) *
+  FROM (SELECT *, min(landed_at) OVER (PARTITION BY file_path) AS first_at FROM vector_lines)
+  WHERE landed_at = first_at
+), t AS (
+  SELECT host, file_path, {_TOKENS_SQL} AS toks FROM first
+  WHERE regexp_replace(value, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''
+), r AS (SELECT host, file_path, {_REASON_SQL} AS reason FROM t),
+n AS (SELECT host, count(*) AS total FROM r GROUP BY host)
+SELECT r.host, reason, count(*) AS n_lines, count(DISTINCT file_path) AS n_files, count(*) / any_value(total) AS share
+FROM r JOIN n ON r.host IS NOT DISTINCT FROM n.host WHERE reason IS NOT NULL GROUP BY r.host, reason
+"""
+
 COLLAPSED_DELIVERIES_SQL = """
 SELECT file_path, line_no, min(landed_at) AS first_landed_at,
        count(DISTINCT landed_at) AS n_deliveries, count(*) AS n_rows,

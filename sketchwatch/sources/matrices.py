@@ -77,14 +77,23 @@ def valid_table(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFram
     return valid.checkpoint(eager=True)
 
 
+def _zero_filled(entries: Column, length: Column) -> Column:
+    """Dense array of ``length`` from (at, value) structs in ascending order of ``at``.
+
+    Each entry brings the zeros of the gap before it, so time grows with the length.
+    """
+    before = F.concat(F.array(F.lit(-1).cast("bigint")), F.transform(entries, lambda e: e["at"].cast("bigint")))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+    filled = F.flatten(F.zip_with(entries, F.slice(before, 1, F.size(entries)), lambda e, last: F.concat(
+        zeros(e["at"] - last - 1), F.array(e["value"]))))
+    return F.concat(filled, zeros(length - 1 - F.element_at(before, -1)))
+
+
 def dense_values(w: Column | str = "w") -> Column:
     """The row as a dense array of the matrix width: sparse values at their indices."""
     width = F.col(w) if isinstance(w, str) else w
-    lookup = F.map_from_arrays(F.col("sparse.indices"), F.col("sparse.values"))
-    expanded = F.transform(F.sequence(F.lit(0), width - 1),
-                           lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
-    expanded = F.when(width == 0, F.array().cast("array<double>")).otherwise(expanded)
-    return F.when(F.col("dense").isNotNull(), F.col("dense")).otherwise(expanded)
+    stored = F.zip_with("sparse.indices", "sparse.values", lambda i, v: F.struct(i.alias("at"), v.alias("value")))
+    return F.when(F.col("dense").isNotNull(), F.col("dense")).otherwise(_zero_filled(stored, width))
 
 
 def dense_rows(rows: DataFrame) -> DataFrame:
@@ -121,14 +130,14 @@ def transpose(rows: DataFrame) -> DataFrame:
     """
     valid = valid_table(rows)
     cols = entries(rows, valid).groupBy("matrix_name", "col_idx").agg(
-        F.map_from_entries(F.collect_list(F.struct("row_idx", "value"))).alias("m"))
-    grid = valid.select("matrix_name", "n",
+        F.array_sort(F.collect_list(F.struct(F.col("row_idx").alias("at"), "value"))).alias("column"))
+    grid = valid.where("w > 0").select("matrix_name", "n",
                         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("w").cast("bigint") - 1))
                         .alias("col_idx"))
     full = grid.join(cols, ["matrix_name", "col_idx"], "left")
-    values = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1),
-                         lambda r: F.coalesce(F.element_at(F.col("m"), r), F.lit(0.0)))
-    return full.select("matrix_name", "col_idx", values.alias("values"))
+    none = F.array().cast("array<struct<at:bigint,value:double>>")
+    return full.select("matrix_name", "col_idx",
+                       _zero_filled(F.coalesce("column", none), F.col("n")).alias("values"))
 
 
 def column_gram(rows: DataFrame) -> DataFrame:
@@ -147,7 +156,7 @@ def column_gram(rows: DataFrame) -> DataFrame:
     sums = (per_row.select("matrix_name", F.explode(pairs).alias("q"))
             .groupBy("matrix_name", F.col("q.i").alias("i"), F.col("q.j").alias("j"))
             .agg(F.sum("q.p").alias("value")))
-    grid = (valid.select("matrix_name", "w", F.explode(F.sequence(F.lit(0), F.col("w") - 1)).alias("i"))
+    grid = (valid.where("w > 0").select("matrix_name", "w", F.explode(F.sequence(F.lit(0), F.col("w") - 1)).alias("i"))
             .select("matrix_name", F.col("i").cast("bigint").alias("i"),
                     F.explode(F.sequence(F.col("i").cast("bigint"), F.col("w").cast("bigint") - 1))
                     .alias("j")))

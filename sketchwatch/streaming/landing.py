@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.detector import Detector, DetectorConfig, DetectorTables
-from ..plans.workspace import exists
+from ..plans.workspace import numbered_outputs
 from ..sources.lines import LINE_WIDTH, landing_batch, parse_lines
 
 TEXT_SCHEMA = "value string"
@@ -87,7 +87,6 @@ class LandingDetector:
     detector: Detector
     width: int = LINE_WIDTH
     hourly: bool = True
-    last_epoch: int = -1
 
     @property
     def pending(self) -> str:
@@ -106,7 +105,6 @@ class LandingDetector:
         valid = (parsed.where(F.col("reason").isNull())
                  .select("file_path", "line_no", "folder", "host", "landed_at", "batch_no",
                          F.col("folder").alias("role"), "features"))
-        self.last_epoch = max(self.last_epoch, epoch)
         if not self.hourly:
             self.detector.process(valid, step)
             return
@@ -124,29 +122,25 @@ class LandingDetector:
             rows.unpersist()
 
     def flush(self) -> None:
-        """Process the held-back hour once the stream has stopped (all files landed)."""
-        if not self.hourly or self.last_epoch < 0:
-            return
-        spark = self.detector.spark
-        step = 2 * self.last_epoch + 1
-        held = self._held_before(spark, step, None)
-        if held is None:
+        """Process the held-back hour once the stream has stopped (all files landed).
+
+        The pending table tells which hour is held, so a run stopped before this step
+        makes up for it when it is started again, with or without new files.
+        """
+        steps = numbered_outputs(self.detector.spark, self.pending, "step")
+        if not self.hourly or not steps or steps[-1] % 2:
             return
+        step = steps[-1] + 1
+        held = self.detector.spark.read.parquet(f"{self.pending}/step={steps[-1]}")
         self.detector.process(held, step)
         self._hold(held.limit(0), step)
 
     def _hold(self, rows: DataFrame, step: int) -> None:
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.pending}/step={step}")
-
-    def _held_before(self, spark, step: int, schema):
-        if not exists(spark, self.pending):
-            return None
-        steps = [int(r[0]) for r in spark.read.parquet(self.pending).select("step").distinct().collect()
-                 if int(r[0]) < step]
-        if not steps:
-            return None
-        held = spark.read.parquet(f"{self.pending}/step={max(steps)}")
-        return held if schema is None else held.select(*schema.names)
+        rows.write.mode("overwrite").parquet(f"{self.pending}/step={step}")
+
+    def _held_before(self, spark: SparkSession, step: int, schema) -> DataFrame | None:
+        steps = [s for s in numbered_outputs(spark, self.pending, "step") if s < step]
+        return spark.read.schema(schema).parquet(f"{self.pending}/step={steps[-1]}") if steps else None
 
 
 @dataclass

@@ -14,6 +14,7 @@ from sql_compare import compare_query
 CASES = {
     "parse": (C.parse_vectors, lines.PARSED_LINES_SQL),
     "reject_counts": (C.reject_reason_counts, lines.REJECT_COUNTS_SQL),
+    "rejects_by_host": (C.rejects_by_host, lines.REJECTS_BY_HOST_SQL),
     "dedupe": (C.dedupe_vector_lines, lines.COLLAPSED_DELIVERIES_SQL),
     "batch_profile": (C.lines_batch_profile, lines.BATCH_PROFILE_SQL),
     "entries": (C.matrix_entries, matrices.ENTRIES_SQL),
