@@ -31,8 +31,6 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: A blank between two visible characters always starts a new match of the pattern,
 #: so a text may be cut there first and what follows from each part remembered.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-#: White space other than single blanks and line ends between visible characters.
-_ODD = re.compile(r"[^\S \n]|^ | $|\n | \n")
 #: No pair starts here. Larger than any rank with its position.
 _NONE = 1 << 62
 #: Most bytes of a piece that is merged together with others.
@@ -227,9 +225,11 @@ def _pack(ids: list[int]) -> bytes:
 
 def _parts(text: str) -> list[str]:
     """A text cut before every blank that stands between two visible characters."""
-    if "\0" in text or "  " in text or _ODD.search(text):
-        return [part if i == 0 else " " + part for i, part in enumerate(_CUT.split(text))]
-    return text.replace(" ", "\0 ").split("\0")
+    # Of all white space and control characters, only the blank is printable.
+    if (text.replace("\n", "").isprintable() and "  " not in text and " \n" not in text and "\n " not in text
+            and text[:1] != " " != text[-1:]):
+        return text.replace(" ", "\0 ").split("\0")
+    return [part if i == 0 else " " + part for i, part in enumerate(_CUT.split(text))]
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -251,15 +251,34 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         run, "doc_id long, ids array<int>")
 
 
+class Decoder:
+    """Looks up the bytes of many ids at once in one buffer of all tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        tokens = sorted(ranks, key=ranks.__getitem__)
+        sizes[[ranks[token] for token in tokens]] = [len(token) for token in tokens]
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def content(self, ids: np.ndarray | None, most: int = 1 << 20) -> bytes:
+        """Bytes of the ids, ``most`` ids at a time, so that the arrays stay small."""
+        return b"" if ids is None else b"".join([self._content(ids[i:i + most]) for i in range(0, len(ids), most)])
+
+    def _content(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - np.cumsum(sizes) + sizes
+        return self.data[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Bytes of every array of ids: ``doc_id``, ``ids`` and ``content``; null ids give no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        content = {i: token for token, i in shared.value.items()}.__getitem__
+        decoder = Decoder(shared.value)
         for batch in batches:
-            yield batch.assign(content=[b"" if ids is None else b"".join(map(content, ids.tolist()))
-                                        for ids in batch["ids"]])
+            yield batch.assign(content=[decoder.content(ids) for ids in batch["ids"]])
 
     return tokens.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids array<int>, content binary")
 
