@@ -17,12 +17,13 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchwatch.llm.textarrays import encoded, grouped
+from sketchwatch.llm.textarrays import by_size, encoded
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -189,7 +190,7 @@ class Merges:
 class Encoder:
     """Encodes texts and remembers the packed ids of about ``most`` parts between blanks."""
 
-    def __init__(self, ranks: dict[bytes, int], merges: Merges, most: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], merges: Merges, most: int = 400_000):
         self.ranks, self.merges, self.most = ranks, merges, most
         self.pattern = regex.compile(PATTERN)
         self.parts: dict[str, bytes] = {}
@@ -232,6 +233,11 @@ def _parts(text: str) -> list[str]:
     return [part if i == 0 else " " + part for i, part in enumerate(_CUT.split(text))]
 
 
+def _bounds(sizes) -> np.ndarray:
+    """Where each of several runs of the given sizes begins, and the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``ids`` (array of int).
 
@@ -240,14 +246,16 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
         for batch in batches:
-            texts = [text or "" for text in batch["text"]]
-            for a, b in grouped(texts):
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "ids": encoder.encode_all(texts[a:b])})
+            for a, b in by_size(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()):
+                part = batch.slice(a, b - a)
+                found = encoder.encode_all([text or "" for text in part["text"].to_pylist()])
+                ids = pa.ListArray.from_arrays(pa.array(_bounds([len(own) for own in found])), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>")
 
 
@@ -261,9 +269,9 @@ class Decoder:
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
-    def content(self, ids: np.ndarray | None, most: int = 1 << 20) -> bytes:
+    def content(self, ids: np.ndarray, most: int = 1 << 20) -> bytes:
         """Bytes of the ids, ``most`` ids at a time, so that the arrays stay small."""
-        return b"" if ids is None else b"".join([self._content(ids[i:i + most]) for i in range(0, len(ids), most)])
+        return b"".join([self._content(ids[i:i + most]) for i in range(0, len(ids), most)])
 
     def _content(self, ids: np.ndarray) -> bytes:
         sizes = self.sizes[ids]
@@ -275,12 +283,18 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Bytes of every array of ids: ``doc_id``, ``ids`` and ``content``; null ids give no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            yield batch.assign(content=[decoder.content(ids) for ids in batch["ids"]])
-
-    return tokens.select("doc_id", "ids").mapInPandas(run, "doc_id long, ids array<int>, content binary")
+            sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy()
+            for a, b in by_size(sizes.tolist()):
+                part = batch.slice(a, b - a)
+                ids = part["ids"].flatten().to_numpy()
+                ends = _bounds(decoder.sizes[ids])[_bounds(sizes[a:b])]
+                content = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends), pa.py_buffer(decoder.content(ids))])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], content], names=["doc_id", "ids", "content"])
+
+    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, content binary")
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -101,14 +101,19 @@ def encoded(text) -> bytes:
 
 def grouped(texts: Sequence[bytes], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Split rows into runs of about ``most`` bytes, so that arrays stay small."""
+    return by_size([len(text) for text in texts], most)
+
+
+def by_size(sizes: Sequence[int], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Split rows of the given sizes into runs whose sizes add up to about ``most``."""
     at = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > most:
+    for i, own in enumerate(sizes):
+        if size and size + own > most:
             yield at, i
             at, size = i, 0
-        size += len(text) + 1
-    if at < len(texts):
-        yield at, len(texts)
+        size += own + 1
+    if at < len(sizes):
+        yield at, len(sizes)
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
