@@ -38,10 +38,11 @@ def block_size(m: int, wanted: int) -> int:
 
 def subspace_eigenpairs(rows: DataFrame, *, width: int, wanted: int,
                         features: str = "features", normalize: bool = False,
-                        extra_gram: np.ndarray | None = None, start: np.ndarray | None = None,
+                        sketch: np.ndarray | None = None, start: np.ndarray | None = None,
                         seed: int = 0, tol: float = DEFAULT_TOLERANCE,
                         max_iterations: int = DEFAULT_MAX_ITERATIONS, block: int | None = None):
-    """Top ``wanted`` eigenpairs of ``C = A'A (+ extra_gram)`` where ``A`` holds the rows.
+    """Top ``wanted`` eigenpairs of ``C = A'A`` where ``A`` holds the rows, and those of
+    ``sketch`` (few) below them.
 
     Returns (eigenvalues descending, eigenvectors as columns, iterations). ``start``
     (m x j) seeds the block, e.g. with the previous model's directions; ``block``
@@ -55,12 +56,14 @@ def subspace_eigenpairs(rows: DataFrame, *, width: int, wanted: int,
         j = min(start.shape[1], b)
         v[:, :j] = start[:, :j]
     v, _ = np.linalg.qr(v)
-    cached = rows.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = rows.select(features)
     try:
         for it in range(1, max_iterations + 1):
+            if it == 2:  # often one pass is enough
+                cached.persist(StorageLevel.MEMORY_AND_DISK)
             w = _apply(cached, v, width, features, normalize)
-            if extra_gram is not None:
-                w = w + extra_gram @ v
+            if sketch is not None:
+                w = w + sketch.T @ (sketch @ v)
             h = v.T @ w
             h = (h + h.T) / 2.0
             theta, z = np.linalg.eigh(h)

@@ -38,7 +38,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.vectors import l2_normalize
 from ..operators.gram import keyed_products
 from ..operators.iterative import range_finder_fold, subspace_eigenpairs
 from ..operators.score import normal_count, percentage_split, rank_within, residual_score, threshold_split
@@ -308,14 +307,9 @@ class Detector:
 
     def _fold_distributed(self, model: SubspaceModel, rows: DataFrame) -> SubspaceModel:
         cfg = self.config
-        unit = rows.select(l2_normalize(cfg.features).alias("features"))
-        if model.state is not None and model.state.shape[0]:
-            sketch = self.spark.createDataFrame(
-                [([float(x) for x in r],) for r in model.state], "features array<double>")
-            unit = unit.unionByName(sketch)
         start = None if model.basis is None else model.basis.T
-        vals, vecs, _ = subspace_eigenpairs(unit, width=cfg.width, wanted=model.l,
-                                            features="features", normalize=False,
+        vals, vecs, _ = subspace_eigenpairs(rows, width=cfg.width, wanted=model.l,
+                                            features=cfg.features, normalize=True, sketch=model.state,
                                             start=start, seed=cfg.seed + model.n_updates)
         if vals.size == 0 or vals[0] <= 0 and model.trained:
             return model

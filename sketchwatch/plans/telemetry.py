@@ -117,7 +117,7 @@ def fold_training_batches(spark: SparkSession, rows: DataFrame, model: SubspaceM
     if model.update == "distributed":
         batches = sorted(int(r[0]) for r in rows.select(batch_col).distinct().collect())
         for b in batches:
-            model = _fold_rows_distributed(spark, model, rows.where(F.col(batch_col) == b))
+            model = _fold_rows_distributed(model, rows.where(F.col(batch_col) == b))
             model = model.with_counters(batch_id=b)
             if on_fold:
                 on_fold(b, None, model)
@@ -130,15 +130,10 @@ def fold_training_batches(spark: SparkSession, rows: DataFrame, model: SubspaceM
     return model
 
 
-def _fold_rows_distributed(spark, model: SubspaceModel, rows: DataFrame) -> SubspaceModel:
-    unit = rows.select(l2_normalize("features").alias("features"))
-    if model.state is not None and model.state.shape[0]:
-        sketch = spark.createDataFrame([([float(x) for x in r],) for r in model.state],
-                                       "features array<double>")
-        unit = unit.unionByName(sketch)
+def _fold_rows_distributed(model: SubspaceModel, rows: DataFrame) -> SubspaceModel:
     start = None if model.basis is None else model.basis.T
-    vals, vecs, _ = subspace_eigenpairs(unit, width=model.m, wanted=model.l, start=start,
-                                        seed=model.seed + model.n_updates)
+    vals, vecs, _ = subspace_eigenpairs(rows, width=model.m, wanted=model.l, normalize=True, sketch=model.state,
+                                        start=start, seed=model.seed + model.n_updates)
     return fold_spectrum(model, vals, vecs)
 
 

@@ -15,16 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is proven small."""
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    return big.join(small, on=on, how=how)
+from ..plans.workspace import run_dir
 
 
 def _row_width() -> Column:
@@ -64,17 +55,15 @@ def valid_matrices(rows: DataFrame) -> DataFrame:
 def valid_rows(rows: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Stored rows of valid matrices, with the matrix's n and w."""
     once = rows.dropDuplicates(["matrix_name", "row_idx"])
-    return join_small(once, valid if valid is not None else valid_table(rows), "matrix_name")
+    return once.join(valid if valid is not None else valid_table(rows), "matrix_name")
 
 
-def valid_table(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The valid-matrix table computed once: one row per matrix, brought to the
-    driver only when its row count is proven small, otherwise checkpointed."""
-    valid = valid_matrices(rows)
-    n = valid.count()
-    if n <= max_rows:
-        return rows.sparkSession.createDataFrame(valid.collect(), valid.schema)
-    return valid.checkpoint(eager=True)
+def valid_table(rows: DataFrame) -> DataFrame:
+    """The valid-matrix table, written once, so that Spark knows its size and joins it
+    accordingly: by broadcast while it is small, by a shuffle otherwise."""
+    path = run_dir(rows.sparkSession, "matrices")
+    valid_matrices(rows).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _zero_filled(entries: Column, length: Column) -> Column:
