@@ -9,8 +9,11 @@ first few points of each process are ever drawn.
 
 Texts that agree in a band of components meet in a bucket. Each bucket's members are
 compared with its pivot, the member that shares most buckets with others, and the
-multisets themselves decide. Members unlike their pivot are compared with a second one
-of their own. Linked texts form classes; equal texts are one text throughout.
+multisets themselves decide. Linked texts form classes. Where a bucket still holds
+several classes, their members are compared with each other in blocks, save for those
+that their similarities to the pivot rule out: 1 - similarity is a metric. So every two
+texts of a bucket are in one class, or known to be unlike. Equal texts are one text
+throughout.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Members that one task compares with a copy of their pivot.
 MEMBERS = 2_000
+#: Members and bytes of text in a block; a task compares two blocks with each other.
+BLOCK, BLOCK_BYTES = 1_000, 4 << 20
+#: Columns of the matrix that counts common shingles.
+_COLUMNS = 4_096
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,7 +113,8 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys = bands(signatures(owners, prints, counts, b - a, BANDS * ROWS))
             empty = np.bincount(owners, minlength=b - a) == 0
             yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "print": batch["print"].iloc[a:b].to_numpy(),
-                                "bands": [[] if none else row for none, row in zip(empty, keys)]})
+                                "bands": [[] if none else row for none, row in zip(empty, keys)],
+                                "size": [len(text) for text in texts[a:b]]})
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -116,35 +124,33 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return both / (a[1].sum() + b[1].sum() - both)
 
 
-def _compare(similarity: float):
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compares the members of each group with the pivot that heads it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pivot, bag = None, None
-        for batch in batches:
-            texts = [encoded(text) for text in batch["text"]]
-            out = []
-            for a, b in grouped(texts):
-                owners, prints, counts = counted(*shingles(texts[a:b]))
-                cuts = np.searchsorted(owners, np.arange(b - a + 1))
-                for i, (id_, head, group) in enumerate(zip(batch["id"].iloc[a:b], batch["pivot"].iloc[a:b],
-                                                           batch["part"].iloc[a:b])):
-                    own = prints[cuts[i]:cuts[i + 1]], counts[cuts[i]:cuts[i + 1]]
-                    if id_ == head:
-                        pivot, bag = (head, group), own
-                    elif pivot == (head, group):
-                        out.append((id_, head, overlap(bag, own) >= similarity))
-            yield pd.DataFrame(out, columns=["id", "pivot", "alike"]).astype({"id": "int64", "pivot": "int64", "alike": bool})
-    return run
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of id and pivot with ``alike``; each text is sent once for each pivot it is compared with."""
+    pivot, bag = None, None
+    for batch in batches:
+        texts = [encoded(text) for text in batch["text"]]
+        out = []
+        for a, b in grouped(texts):
+            owners, prints, counts = counted(*shingles(texts[a:b]))
+            cuts = np.searchsorted(owners, np.arange(b - a + 1))
+            for i, (id_, head, group) in enumerate(zip(batch["id"].iloc[a:b], batch["pivot"].iloc[a:b],
+                                                       batch["part"].iloc[a:b])):
+                own = prints[cuts[i]:cuts[i + 1]], counts[cuts[i]:cuts[i + 1]]
+                if id_ == head:
+                    pivot, bag = (head, group), own
+                elif pivot == (head, group):
+                    out.append((id_, head, overlap(bag, own)))
+        yield pd.DataFrame(out, columns=["id", "pivot", "near"]).astype({"id": "int64", "pivot": "int64", "near": float})
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of id and pivot with their similarity ``near``; each text is sent once for each pivot it is compared with."""
     sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
     members = pairs.join(sizes, "pivot").select("id", "pivot", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
     heads = sizes.select(F.col("pivot").alias("id"), "pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     rows = members.unionByName(heads).join(texts, "id").select("id", "pivot", "part", "text")
     laid = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", F.col("id") != F.col("pivot"))
-    return laid.mapInPandas(_compare(similarity), "id long, pivot long, alike boolean")
+    return laid.mapInPandas(_compare, "id long, pivot long, near double")
 
 
 def _pivots(buckets: DataFrame) -> DataFrame:
@@ -156,6 +162,107 @@ def _pivots(buckets: DataFrame) -> DataFrame:
     return shared.select("band", "id").join(heads, "band").where("id != pivot")
 
 
+def similarities(texts: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard similarity of every two texts."""
+    owners, prints, counts = counted(*shingles(texts))
+    total = np.bincount(owners, counts, minlength=len(texts))
+    # The n-th occurrence of a shingle is an element of its own, so that common elements count the lesser of two counts.
+    which = np.repeat(np.arange(len(counts)), counts)
+    turn = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    _, element, held = np.unique(mix(prints[which] + turn.astype(np.uint64) * _GOLDEN), return_inverse=True, return_counts=True)
+    shared = held > 1
+    owner, column = owners[which][shared[element]], (np.cumsum(shared) - 1)[element[shared[element]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(texts), len(texts)))
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        holds = np.zeros((len(texts), min(_COLUMNS, int(shared.sum()) - start)), dtype=np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        both += holds @ holds.T
+    return both / np.maximum(total[:, None] + total - both, 1)
+
+
+def joining(alike: np.ndarray, roots: np.ndarray) -> list[tuple[int, int]]:
+    """Fewest pairs of ``alike`` members that join all classes ``roots`` with such a pair between them."""
+    roots, found = roots.copy(), []
+    for i in range(len(roots)):
+        for j in np.flatnonzero(alike[i, :i] & (roots[:i] != roots[i])):
+            if roots[j] != roots[i]:
+                found.append((i, int(j)))
+                roots[roots == roots[j]] = roots[i]
+    return found
+
+
+def _join_classes(similarity: float):
+    """Compares all members of each group that are of different classes."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def links(rows: pd.DataFrame) -> Iterator[tuple[int, int]]:
+            ids, roots = rows["id"].to_numpy(), rows["root"].to_numpy()
+            if (roots != roots[0]).any():
+                alike = similarities([encoded(text) for text in rows["text"]]) >= similarity
+                yield from ((ids[i], ids[j]) for i, j in joining(alike, roots))
+
+        rest = None
+        for batch in batches:
+            # The last group may go on in the next batch.
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            keys = rows[["band", "low", "high"]].to_numpy()
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+            rest = rows.iloc[cuts[-1]:]
+            out = [link for a, b in zip(cuts, cuts[1:]) for link in links(rows.iloc[a:b])]
+            yield pd.DataFrame(out, columns=["id", "pivot"], dtype="int64")
+        if rest is not None and len(rest):
+            yield pd.DataFrame(list(links(rest)), columns=["id", "pivot"], dtype="int64")
+    return run
+
+
+def _unsettled(members: DataFrame, similarity: float) -> DataFrame:
+    """Members of buckets that hold several classes, without those unlike all members of other classes.
+
+    ``main`` tells the members of a bucket's largest class. Of buckets with the same members, one is left.
+    """
+    held = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.min("near").alias("least"), F.max("near").alias("most"))
+    largest = held.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("n")).where(
+        "n > 1").select("band", "largest")
+    others = held.join(largest, "band").where("root != largest").groupBy("band", "largest").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"))
+    # By the triangle inequality, alike texts are about equally near to the pivot.
+    apart = 1 - similarity + 1e-9
+    left = members.join(others, "band").withColumn("main", F.col("root") == F.col("largest")).where(
+        ~F.col("main") | F.col("near").between(F.col("least") - apart, F.col("most") + apart))
+    sizes = left.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), (F.min("root") != F.max("root")).alias("open"),
+        *(_blocks(F.when(F.col("main") == side, F.col("size"))).alias(name) for name, side in (("of_main", True), ("of_others", False))),
+        _blocks(F.col("size")).alias("of_all")).where("open")
+    once = sizes.groupBy("n", "who").agg(F.min_by(F.struct("band", "of_main", "of_others", "of_all"), "band").alias("of")).select("of.*")
+    return left.select("band", "id", "root", "main").join(once, "band")
+
+
+def _blocks(size: Column) -> Column:
+    """Number of blocks for texts of the given sizes."""
+    return F.ceil(F.greatest(F.count(size) / BLOCK, F.coalesce(F.sum(size), F.lit(0)) / BLOCK_BYTES)).cast("int")
+
+
+def _joined(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``id``, ``pivot`` between the classes of each bucket.
+
+    Each block of the smaller classes meets every other block; blocks of the largest class don't meet each other.
+    """
+    small = F.col("of_all") <= 1
+    others = F.when(small, 1).otherwise(F.col("of_others"))
+    spread = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    block = F.when(small, 0).when(F.col("main"), F.col("of_others") + spread(F.col("of_main"))).otherwise(spread(F.col("of_others")))
+    count = F.when(small, 1).otherwise(F.col("of_others") + F.col("of_main"))
+    placed = left.select("band", "id", "root", block.alias("block"), others.alias("others"), count.alias("count"))
+    met = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.when(F.col("block") < F.col("others"), F.col("count")).otherwise(
+        F.col("others")) - 1))).where("count = 1 or block != with")
+    rows = met.select("band", F.least("block", "with").cast("long").alias("low"), F.greatest("block", "with").cast("long").alias("high"),
+                      "id", "root").join(texts, "id")
+    laid = rows.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "id")
+    return laid.mapInPandas(_join_classes(similarity), "id long, pivot long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Least id (``root``) that each id is connected to, over links ``a``, ``b``.
 
@@ -193,16 +300,21 @@ def classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     should belong to one text; other columns are ignored.
     """
     keyed = documents.select(_id().alias("id"), F.xxhash64("text").alias("print"), "text")
-    signed = keyed.mapInPandas(_sign, "id long, print long, bands array<long>")
-    texts = checkpoint_reliably(signed.groupBy("print").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")))
+    signed = keyed.mapInPandas(_sign, "id long, print long, bands array<long>, size long")
+    texts = checkpoint_reliably(signed.groupBy("print").agg(
+        F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("size").alias("size")))
     buckets = texts.select("id", F.explode("bands").alias("band"))
-    # Ids of documents to compare, spread by their pivots; one table serves both rounds.
     near = checkpoint_reliably(_pivots(buckets))
-    one = checkpoint_reliably(_verified(near.select("id", "pivot").distinct(), keyed.select("id", "text"), similarity))
-    left = near.join(one.where("not alike").select("id", "pivot"), ["id", "pivot"]).select("id", "band")
-    two = _verified(_pivots(left).select("id", "pivot").distinct(), keyed.select("id", "text"), similarity)
-    links = checkpoint_reliably(one.unionByName(two).where("alike").select("id", "pivot").distinct())
-    roots = components(links.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    compared = checkpoint_reliably(_verified(near.select("id", "pivot").distinct(), keyed.select("id", "text")).dropDuplicates(
+        ["id", "pivot"]))
+    alike = compared.where(F.col("near") >= similarity).select("id", "pivot")
+    roots = components(alike.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    members = near.join(compared, ["id", "pivot"]).join(texts.select("id", "size"), "id").join(roots, "id", "left").select(
+        "band", "id", "near", "size", F.coalesce("root", "id").alias("root"))
+    left = checkpoint_reliably(_unsettled(members, similarity))
+    more = checkpoint_reliably(_joined(left, keyed.select("id", "text"), similarity).distinct())
+    roots = components(roots.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
+    links = alike.union(more).select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
     degree = links.select(F.explode(F.array("id", "pivot")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     known = texts.where(F.size("bands") > 0).join(roots, "id", "left").join(degree, "id", "left").select(
         F.col("print").alias("of"), F.coalesce("root", "id").alias("root"), "n_links")

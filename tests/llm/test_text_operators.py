@@ -94,6 +94,34 @@ def test_near_copies_share_a_class(spark):
     assert found == {i: i for i in range(13)} | {6: 2, 7: 1, 9: 8}
 
 
+@pytest.mark.parametrize("block", [1_000, 16])
+def test_families_within_a_bucket_equal_a_comparison_of_all_its_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    rng = random.Random(7)
+
+    def changed(words, n):
+        out = list(words)
+        for i in rng.sample(range(len(out)), n):
+            out[i] = f"w{rng.randrange(10**9)}"
+        return out
+
+    template = _prose(rng, 400).split()
+    families = [changed(template, 10) for _ in range(150)]
+    texts = [" ".join(template)] + [" ".join(changed(family, 4)) for family in families for _ in range(2)]
+    owners, prints, counts = neardup.counted(*neardup.shingles([text.encode() for text in texts]))
+    keys = neardup.bands(neardup.signatures(owners, prints, counts, len(texts), neardup.BANDS * neardup.ROWS))
+    bags = [(prints[owners == i], counts[owners == i]) for i in range(len(texts))]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if (keys[i] == keys[j]).any() and neardup.overlap(bags[i], bags[j]) >= neardup.SIMILARITY:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if root == high else root for root in expected]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in neardup.classes(docs).collect()}
+    assert len(set(expected)) > 100 and found == dict(enumerate(expected))
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = b"a b c d e f g h i j k l m n o p", b"a b c d e f g h i j k l m n o p a b c d e f g h i j"
     owners, prints, counts = neardup.counted(*neardup.shingles([a, b]))
