@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, up to one word.
 
-Equal lines are found by their hash. For near-equal ones every line emits its
+Equal lines are found by their hash, whatever their length; blank lines stay. For
+near-equal ones every line of enough words emits its
 deletion neighbourhood: the hash of the line itself and of each variant with one
 word left out. Lines that share a variant differ in at most one word that is
 missing, added, replaced or moved; that is verified word by word, and the earliest
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sketchwatch.plans.workspace import checkpoint_reliably, run_dir
 
-#: Shorter lines, such as headings and single words, always stay.
+#: Shorter lines, such as headings and single words, go only if equal to an earlier one.
 MIN_WORDS = 5
 
 _POSITION = ["id", "print", "line"]
@@ -86,9 +87,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     keyed = _keyed(documents)
     position = F.struct(*_POSITION)
     lines = keyed.select("id", "print", F.posexplode("lines").alias("line", "text")).withColumn(
-        "words", _words(F.col("text"))).where(F.size("words") >= min_words)
+        "words", _words(F.col("text"))).where(F.col("text").rlike(r"(?U)\S"))
     hashed = lines.select(position.alias("at"), F.xxhash64(F.trim("text")).alias("hash"), "words")
-    first = hashed.select("at", "hash", _halves(F.col("words")).alias("halves"), F.size("words").alias("words")).groupBy("hash").agg(
+    halves = F.when(F.size("words") >= min_words, _halves(F.col("words")))
+    first = hashed.select("at", "hash", halves.alias("halves"), F.size("words").alias("words")).groupBy("hash").agg(
         F.min("at").alias("first"), F.any_value("halves").alias("halves"), F.any_value("words").alias("words"),
         F.count("*").alias("n"))
     equal = hashed.select("at", "hash").join(first.where("n > 1").select("hash", "first"), "hash").where(

@@ -83,6 +83,14 @@ def test_lines_one_word_apart_go_and_the_earliest_stays(spark):
     assert (kept[1].line_counts.n_equal, kept[2].line_counts.n_near) == (1, 1)
 
 
+def test_equal_lines_go_whatever_their_number_of_words(spark):
+    texts = ["All rights reserved.\n\n没有空格的一行文字\na\tb\tc", "new\n\nAll rights reserved.\n没有空格的一行文字\n \t\na\tb\tc\nAll rights kept."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
+    assert [kept[i].text for i in range(2)] == [texts[0], "new\n\n \t\nAll rights kept."]
+    assert (kept[1].line_counts.n_equal, kept[1].line_counts.n_near) == (3, 0)
+
+
 def test_near_copies_share_a_class(spark):
     rng = random.Random(1)
     base = [_prose(rng, 300) for _ in range(6)]
