@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sketchwatch.llm.textarrays import Texts, encoded, grouped, mix, prefix, runs, windows
+from sketchwatch.llm.textarrays import Texts, by_size, encoded, mix, prefix, runs, windows
 from sketchwatch.plans.workspace import checkpoint_reliably
 
 SHINGLE = 5
@@ -105,16 +105,21 @@ def bands(found: np.ndarray) -> np.ndarray:
     return mix((bits * odd).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _parts(texts: pd.Series) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Runs of rows with their encoded texts, a few at a time."""
+    for a, b in by_size([len(text) if isinstance(text, str) else 0 for text in texts]):
+        yield a, b, [encoded(text) for text in texts.iloc[a:b]]
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [encoded(text) for text in batch["text"]]
-        for a, b in grouped(texts):
-            owners, prints, counts = counted(*shingles(texts[a:b]))
+        for a, b, texts in _parts(batch["text"]):
+            owners, prints, counts = counted(*shingles(texts))
             keys = bands(signatures(owners, prints, counts, b - a, BANDS * ROWS))
             empty = np.bincount(owners, minlength=b - a) == 0
             yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "print": batch["print"].iloc[a:b].to_numpy(),
                                 "bands": [[] if none else row for none, row in zip(empty, keys)],
-                                "size": [len(text) for text in texts[a:b]]})
+                                "size": [len(text) for text in texts]})
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -128,10 +133,9 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compares the members of each group with the pivot that heads it."""
     pivot, bag = None, None
     for batch in batches:
-        texts = [encoded(text) for text in batch["text"]]
         out = []
-        for a, b in grouped(texts):
-            owners, prints, counts = counted(*shingles(texts[a:b]))
+        for a, b, texts in _parts(batch["text"]):
+            owners, prints, counts = counted(*shingles(texts))
             cuts = np.searchsorted(owners, np.arange(b - a + 1))
             for i, (id_, head, group) in enumerate(zip(batch["id"].iloc[a:b], batch["pivot"].iloc[a:b],
                                                        batch["part"].iloc[a:b])):

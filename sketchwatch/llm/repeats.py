@@ -32,7 +32,7 @@ from sketchwatch.plans.workspace import run_dir
 #: Texts with one gram that a bucket compares at once; more are split.
 MEMBERS = 32_000
 #: Windows that are sorted together, about.
-AT_ONCE = 1_500_000
+AT_ONCE = 500_000
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _LAST = (1 << 63) - 1
 
@@ -128,19 +128,47 @@ def _cut(kind: Symbols):
     return run
 
 
-def _sums(pieces: list[bytes], kind: Symbols, backwards: bool, odd: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the nearest 0, 1, 2 ... symbols beside each gram, and how many there are."""
-    wide, size = kind.around, kind.size
-    fill = bytes.rjust if backwards else bytes.ljust
-    steps = np.array([pow(odd, i, 1 << 64) for i in range(wide)], dtype=np.uint64)
-    sums = np.zeros((len(pieces), wide + 1), dtype=np.uint64)
-    for a in range(0, len(pieces), 1_000):
-        data = b"".join([fill(piece, wide * size, b"\0") for piece in pieces[a:a + 1_000]])
-        values = np.zeros((len(data) // size, 8), dtype=np.uint8)
-        values[:, :size] = np.frombuffer(data, dtype=np.uint8).reshape(-1, size)
-        values = mix(values.view("<u8").reshape(-1, wide) + _ODD)
-        np.cumsum((values[:, ::-1] if backwards else values) * steps, axis=1, out=sums[a:a + 1_000, 1:])
-    return sums, np.array([len(piece) // size for piece in pieces])
+class _Sums:
+    """Fingerprints of the nearest 0, 1, 2 ... symbols beside each gram, a few lengths at a time.
+
+    Only the symbols are held for all lengths, so memory doesn't grow with their number.
+    """
+
+    def __init__(self, pieces: list[bytes], kind: Symbols, backwards: bool, odd: int):
+        self.size, self.backwards = kind.size, backwards
+        fill = bytes.rjust if backwards else bytes.ljust
+        data = b"".join([fill(piece, kind.around * kind.size, b"\0") for piece in pieces])
+        self.symbols = np.frombuffer(data, dtype=np.uint8).reshape(len(pieces), kind.around, kind.size)
+        self.steps = np.array([pow(odd, i, 1 << 64) for i in range(kind.around)], dtype=np.uint64)
+        self.lengths = np.array([len(piece) // kind.size for piece in pieces])
+
+    def _terms(self, first: int, last: int) -> np.ndarray:
+        """What each symbol adds, from the ``first`` nearest to before the ``last``."""
+        wide = self.symbols.shape[1]
+        some = self.symbols[:, wide - last:wide - first][:, ::-1] if self.backwards else self.symbols[:, first:last]
+        values = np.zeros((*some.shape[:2], 8), dtype=np.uint8)
+        values[:, :, :self.size] = some
+        return mix(values.view("<u8")[:, :, 0] + _ODD) * self.steps[first:last]
+
+    def total(self, length: int, most: int) -> np.ndarray:
+        found = np.zeros(len(self.symbols), dtype=np.uint64)
+        for first in range(0, length, most):
+            found += self._terms(first, min(first + most, length)).sum(axis=1, dtype=np.uint64)
+        return found
+
+    def more(self, shortest: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Fingerprints of ``first`` to ``last`` symbols, given that of ``first``."""
+        found = np.empty((len(self.symbols), last - first + 1), dtype=np.uint64)
+        found[:, 0] = 0
+        np.cumsum(self._terms(first, last), axis=1, out=found[:, 1:])
+        found += shortest[:, None]
+        return found
+
+    def fewer(self, longest: np.ndarray, first: int, last: int) -> np.ndarray:
+        """The same, given that of ``last``."""
+        found = self.more(np.zeros(len(self.symbols), dtype=np.uint64), first, last)
+        found += (longest - found[:, -1])[:, None]
+        return found
 
 
 def _settle(rows: pd.DataFrame, kind: Symbols) -> Iterator[tuple[np.ndarray, ...]]:
@@ -150,20 +178,26 @@ def _settle(rows: pd.DataFrame, kind: Symbols) -> Iterator[tuple[np.ndarray, ...
     that are repeated for certain, else that of a window to compare across buckets.
     """
     wide = kind.around
-    before, n_before = _sums(rows["before"].tolist(), kind, True, 0x9E3779B97F4A7C15)
-    after, n_after = _sums(rows["after"].tolist(), kind, False, 0xC2B2AE3D27D4EB4F)
+    before = _Sums(rows["before"].tolist(), kind, True, 0x9E3779B97F4A7C15)
+    after = _Sums(rows["after"].tolist(), kind, False, 0xC2B2AE3D27D4EB4F)
     gram, part, split = rows["gram"].to_numpy().view(np.uint64), rows["part"].to_numpy().view(np.uint64), rows["split"].to_numpy()
     ids, times = rows["id"].to_numpy(), rows["places"].map(len).to_numpy()
     most, least = np.full(len(rows), -1), np.full(len(rows), wide + 1)
     several = max(1, AT_ONCE // len(rows))
+    nearest, whole = np.zeros(len(rows), dtype=np.uint64), after.total(wide, several)
     for begin in range(0, wide + 1, several):
         # Windows that reach `left` symbols to the left of the gram, and so far to its right.
         left = np.arange(begin, min(begin + several, wide + 1))
-        row, at = np.nonzero((left <= n_before[:, None]) & (wide - left <= n_after[:, None]))
+        end = int(left[-1])
+        behind, ahead = before.more(nearest, begin, end), after.fewer(whole, wide - end, wide - begin)
+        if end < wide:
+            nearest, whole = before.more(behind[:, -1], end, end + 1)[:, 1], after.fewer(ahead[:, 0], wide - end - 1, wide - end)[:, 0]
+        row, column = np.nonzero((left <= before.lengths[:, None]) & (wide - left <= after.lengths[:, None]))
         if not len(row):
             continue
-        at = left[at]
-        own = mix(mix(before[row, at] ^ mix(after[row, wide - at] + at.astype(np.uint64))) ^ gram[row])
+        at = left[column]
+        own = mix(mix(behind[row, column] ^ mix(ahead[row, end - at] + at.astype(np.uint64))) ^ gram[row])
+        del ahead, behind, column
         parted = mix(own ^ part[row])
         order = np.argsort(parted)
         row, at, own, parted = row[order], at[order], own[order], parted[order]

@@ -34,6 +34,8 @@ SHARD_BYTES, SHARDS = (16 << 20, 4 << 30), 1_000
 FILE_BYTES = 1 << 30
 #: Compressed bytes that a task reads at once.
 BLOCK_BYTES = 64 << 20
+#: Most tasks that read an archive.
+READERS = 100_000
 #: Page ids from which the bounds of the shards are taken, about.
 SAMPLE = 100_000
 #: Pages carry no capture time, so all records have this one unless told otherwise.
@@ -290,7 +292,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     asked for, the ``payload`` of responses. Large files are read by several tasks.
     """
     blocks = spark.read.parquet(f"{path}/manifest").select("file", F.explode("blocks").alias("block")).select("file", "block.*")
-    spread = blocks.repartition(F.col("file"), F.col("start"))
+    # A fixed number of tasks, as rows this short would otherwise all be read by one.
+    spread = blocks.repartition(max(1, min(blocks.count(), READERS)), "file", "start")
     schema = _RECORDS + ", payload binary" * payloads
     return spread.mapInArrow(_read(path, schema, payloads), schema)
 
