@@ -108,3 +108,14 @@ def hour_bucket(ts, start_micros: int, width_seconds: int) -> Column:
     return F.floor(
         (F.unix_micros(_col(ts)) - F.lit(start_micros)) / F.lit(width_seconds * 1_000_000)
     ).cast("bigint")
+
+
+def hour_of(ts) -> Column:
+    """Start of the UTC hour that a timestamp lies in, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(_col(ts)) / 3_600_000_000) * 3600)
+
+
+def capture_hour(file_path) -> Column:
+    """UTC hour of the stamp ``YYYYMMDD-HHMMSS`` that begins a file's name; null without a valid one."""
+    stamp = F.regexp_extract(_col(file_path), r"(?:^|/)(\d{8}-\d{6})[^/]*$", 1)
+    return hour_of(F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("yyyyMMdd-HHmmssZ")))

@@ -158,6 +158,12 @@ class LandingQuery:
     def stop(self) -> None:
         self.query.stop()
 
+    def finish(self) -> None:
+        """Process all that has landed, then stop a live query and take in the held hour."""
+        self.query.processAllAvailable()
+        self.query.stop()
+        self.body.flush()
+
 
 def detector_config(**kw) -> DetectorConfig:
     """Detector settings for landing lines: keyed by (file_path, line_no), hourly batches."""
