@@ -12,10 +12,26 @@ import numpy as np
 import pyarrow as pa
 
 
+#: Cells of a dense matrix that a kernel works on at once.
+CELLS_AT_ONCE = 2_000_000
+
+#: Cells of a partial sum in one row, so that wide matrices are added by many tasks.
+BLOCK_CELLS = 65_536
+
+
+def in_slices(batches, width: int):
+    """Record batches cut so that the dense matrix of each stays small however wide the rows are."""
+    rows = max(1, CELLS_AT_ONCE // width)
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def batch_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
-    """The list column of a record batch as an (n, width) float64 matrix.
+    """The feature column of a record batch as an (n, width) float64 matrix.
 
-    Rows must already be validated to have exactly ``width`` non-null elements.
+    Dense rows are lists and must already be validated to have exactly ``width``
+    non-null elements. Sparse rows are structs of ``indices`` and ``values``.
     """
     arr = batch.column(column)
     if isinstance(arr, pa.ChunkedArray):
@@ -23,6 +39,12 @@ def batch_matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
     n = len(arr)
     if n == 0:
         return np.zeros((0, width))
+    if pa.types.is_struct(arr.type):
+        indices, values = arr.field("indices"), arr.field("values")
+        dense = np.zeros((n, width))
+        sizes = indices.value_lengths().to_numpy(zero_copy_only=False)
+        dense[np.repeat(np.arange(n), sizes), indices.flatten().to_numpy()] = values.flatten().to_numpy()
+        return dense
     flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     return flat.reshape(n, width)
 
@@ -62,15 +84,15 @@ def gram_partials(batches, *, features: str, width: int, key: str | None,
     """Per-partition sums of outer products, one output row per key.
 
     ``basis_by_key`` with ``max_score`` keeps only rows scoring below
-    ``max_score`` against their key's basis (the normal rows of a batch).
+    ``max_score`` against their key's basis (the normal rows of a batch), or
+    against each basis of a list.
     ``right`` (width x p) turns the product into ``Y' (Y right)``; otherwise the
-    result is ``Y'Y``. Output: one row per key seen by the partition, with
-    key (bigint), n (bigint, rows summed) and values (the flattened matrix).
+    result is ``Y'Y``. Output: for each key seen by the partition, key (bigint),
+    n (bigint, rows summed) and the flattened matrix in blocks of ``BLOCK_CELLS``
+    values, numbered from 0.
     """
     acc: dict = {}
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
+    for batch in in_slices(batches, width):
         x = batch_matrix(batch, features, width)
         y = unit_rows(x) if normalize else x
         if key is None:
@@ -84,7 +106,8 @@ def gram_partials(batches, *, features: str, width: int, key: str | None,
                 basis = basis_by_key.get(int(k))
                 if basis is None:
                     continue
-                yk = yk[residual_scores(yk, basis) < max_score]
+                for own in basis if isinstance(basis, list) else [basis]:
+                    yk = yk[residual_scores(yk, own) < max_score]
             if yk.shape[0] == 0:
                 continue
             prod = yk.T @ yk if right is None else yk.T @ (yk @ right)
@@ -94,13 +117,32 @@ def gram_partials(batches, *, features: str, width: int, key: str | None,
             else:
                 acc[k] = [yk.shape[0], prod]
     if acc:
-        keys_out = list(acc)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.asarray(keys_out, dtype=np.int64)),
-             pa.array(np.asarray([acc[k][0] for k in keys_out], dtype=np.int64)),
-             pa.array([acc[k][1].ravel() for k in keys_out], type=pa.list_(pa.float64()))],
-            names=["key", "n", "values"],
-        )
+        blocks = [(k, block, total[0], cells) for k, total in acc.items()
+                  for block, cells in enumerate(np.split(total[1].ravel(), range(BLOCK_CELLS, total[1].size, BLOCK_CELLS)))]
+        yield block_rows(blocks)
+
+
+def block_rows(blocks: list[tuple]) -> pa.RecordBatch:
+    keys, numbers, counts, cells = zip(*blocks)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(keys, dtype=np.int64)), pa.array(numbers, pa.int32()), pa.array(np.array(counts, dtype=np.int64)),
+         pa.array(cells, type=pa.list_(pa.float64()))], names=["key", "block", "n", "values"])
+
+
+def add_blocks(batches):
+    """Sum of the partial sums of each (key, block) in a partition."""
+    acc: dict = {}
+    for batch in batches:
+        names = (batch.column(name).to_pylist() for name in ("key", "block", "n"))
+        for k, block, n, values in zip(*names, batch.column("values")):
+            cells = values.values.to_numpy()
+            if (k, block) in acc:
+                acc[k, block][0] += n
+                acc[k, block][1] += cells
+            else:
+                acc[k, block] = [n, cells.copy()]
+    if acc:
+        yield block_rows([(*at, *total) for at, total in acc.items()])
 
 
 def score_batches(batches, *, features: str, width: int, key: str | None,
@@ -110,7 +152,7 @@ def score_batches(batches, *, features: str, width: int, key: str | None,
     Rows whose key has no basis get a null score. All input columns named in
     ``out_fields`` pass through unchanged.
     """
-    for batch in batches:
+    for batch in in_slices(batches, width):
         n = batch.num_rows
         scores = np.full(n, np.nan)
         has = np.zeros(n, dtype=bool)

@@ -14,17 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.kernels import gram_partials
+from ..functions.kernels import BLOCK_CELLS, add_blocks, gram_partials
 
-_PARTIAL_SCHEMA = "key bigint, n bigint, values array<double>"
+_PARTIAL_SCHEMA = "key bigint, block int, n bigint, values array<double>"
 
-# Up to this many input partitions the per-partition partials are summed on the
-# Spark driver (at most partitions x keys small matrices); beyond it a keyed
-# aggregation adds them on the executors.
-DIRECT_SUM_MAX_PARTITIONS = 64
-
-# ... and only while partitions x matrix cells stays below this many numbers.
-DIRECT_SUM_MAX_CELLS = 8_000_000
+# While partitions x keys x matrix cells stay below this many numbers, the Spark
+# driver adds the partials itself, which saves a shuffle for each small batch; beyond
+# it they are added on the executors, block by block.
+DIRECT_SUM_MAX_CELLS = 500_000
 
 
 @dataclass(frozen=True)
@@ -41,10 +38,11 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
                    max_partitions: int | None = None) -> dict[int, GramSum]:
     """Sum ``Y'Y`` (or ``Y'(Y right)``) per key over the rows of ``df``.
 
-    ``features`` must hold exactly ``width`` finite values per row. With
-    ``normalize`` each row is scaled to unit length first. ``basis_by_key`` and
-    ``max_score`` restrict each key to rows scoring below ``max_score`` against
-    that key's basis. Returns {key: GramSum}; keys without rows are absent.
+    ``features`` must hold exactly ``width`` finite values per row, or a struct of
+    ``indices`` and ``values`` for sparse rows. With ``normalize`` each row is scaled
+    to unit length first. ``basis_by_key`` and ``max_score`` restrict each key to rows
+    scoring below ``max_score`` against that key's basis, or each of its bases if it
+    has a list. Returns {key: GramSum}; keys without rows are absent.
 
     ``max_partitions`` is an upper bound on the partitions of ``df`` when the
     caller knows one (a filter over a table whose partitions it has counted);
@@ -52,7 +50,6 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
     """
     cols = [features] + ([key] if key else [])
     cols_df = df.select(*cols)
-    p = None if right is None else right.shape[1]
 
     def run(batches):
         return gram_partials(batches, features=features, width=width, key=key,
@@ -60,31 +57,19 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
                              max_score=max_score, right=right)
 
     partials = cols_df.mapInArrow(run, _PARTIAL_SCHEMA)
-    shape = (width, width) if p is None else (width, p)
-    out: dict[int, list] = {}
+    shape = (width, width if right is None else right.shape[1])
     parts = max_partitions if max_partitions is not None else cols_df.rdd.getNumPartitions()
-    if parts <= DIRECT_SUM_MAX_PARTITIONS and parts * shape[0] * shape[1] <= DIRECT_SUM_MAX_CELLS:
-        for r in partials.collect():
-            entry = out.setdefault(int(r["key"]), [0, np.zeros(shape[0] * shape[1])])
-            entry[0] += int(r["n"])
-            entry[1] += np.asarray(r["values"], dtype=np.float64)
-    else:
-        for r in _summed(partials).collect():
-            out[int(r["key"])] = [int(r["n"]), np.asarray(r["values"], dtype=np.float64)]
-    return {k: GramSum(n, m.reshape(shape)) for k, (n, m) in out.items()}
-
-
-def _summed(partials: DataFrame) -> DataFrame:
-    """Add partial matrices per key on the executors: cells are spread over the
-    shuffle, so no task holds more than its share of any key. Cell 0 carries
-    the row count."""
-    cells = partials.select(
-        "key", F.posexplode(F.concat(F.array(F.col("n").cast("double")), F.col("values")))
-        .alias("cell", "value"))
-    sums = (cells.groupBy("key", "cell").agg(F.sum("value").alias("value"))
-            .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("cell", "value"))).alias("cv")))
-    return sums.select("key", F.col("cv.value")[0].cast("bigint").alias("n"),
-                       F.slice(F.col("cv.value"), 2, 1 << 30).alias("values"))
+    # Without a basis for each key, nothing tells how many keys there are.
+    keys = 1 if key is None else len(basis_by_key) if basis_by_key is not None else None
+    if keys is None or parts * keys * shape[0] * shape[1] > DIRECT_SUM_MAX_CELLS:
+        partials = partials.repartition("key", "block").mapInArrow(add_blocks, _PARTIAL_SCHEMA)
+    found = partials.toArrow()
+    counts, sums = {}, {}
+    for k, block, n, values in zip(*(found.column(name).to_pylist() for name in ("key", "block", "n")), found.column("values")):
+        total = sums.setdefault(k, np.zeros(shape[0] * shape[1]))
+        total[block * BLOCK_CELLS:(block + 1) * BLOCK_CELLS] += values.values.to_numpy()
+        counts[k] = counts.get(k, 0) + (n if block == 0 else 0)
+    return {k: GramSum(counts[k], total.reshape(shape)) for k, total in sums.items()}
 
 
 def gram_matrix(df: DataFrame, *, features: str = "features", width: int,
@@ -107,7 +92,8 @@ def gram_long(df: DataFrame, *, features: str = "features", width: int,
                              normalize=normalize)
 
     sums = (df.select(*cols).mapInArrow(run, _PARTIAL_SCHEMA)
-            .select("key", F.posexplode("values").alias("cell", "value"))
+            .select("key", "block", F.posexplode("values").alias("at", "value"))
+            .withColumn("cell", F.col("block") * BLOCK_CELLS + F.col("at"))
             .groupBy("key", "cell").agg(F.sum("value").alias("value")))
     out = sums.select(
         F.col("key"),

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.vectors import hour_bucket, l2_normalize, normalized_role
+from ..operators.cleaning import clean_rows
+from ..operators.fleet import replay_by_key
 from ..operators.gram import keyed_products, gram_long
 from ..operators.iterative import subspace_eigenpairs
 from ..operators.labels import auc, best_f1_threshold, labelled_scores, precision_recall_at
@@ -25,11 +27,11 @@ from ..operators.reports import (alert_streaks, approx_quantiles, daily_host_sum
                                  top_scores, trailing_means)
 from ..operators.score import (approx_percentage_split, percentage_split, rank_within, residual_score,
                                threshold_split, top_residual_features)
-from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, top_eigenpairs
-from ..sources.models import require_in_force, versions_in_force, load_in_force
+from ..operators.update import SubspaceModel, default_sizes, fold_gram, fold_spectrum, top_eigenpairs
+from ..sources.models import require_in_force, versions_in_force, load_in_force, write_versions
 from ..sources.points import TELEMETRY_WIDTH, invalid_reason, table, valid_points, valid_feature_rows
-from .detector import Detector, DetectorConfig, DetectorTables, read_metrics, read_results
-from .workspace import run_dir
+from .detector import UNTRAINED, Detector, DetectorConfig, DetectorTables, read_metrics, read_results
+from .workspace import checkpoint_reliably, run_dir
 
 WIDTH = TELEMETRY_WIDTH
 
@@ -77,6 +79,17 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return valid_feature_rows(points(spark, folder), role="train")
 
 
+def cleaned_training(spark: SparkSession, folder: str, threshold: float = REPLAY_THRESHOLD) -> DataFrame:
+    """Training readings with their score under a model refitted until none of its rows is an outlier.
+
+    The final model is written as a version that scoring jobs can load.
+    """
+    rows = checkpoint_reliably(training_rows(spark, folder).select("point_id", "batch_id", "features"))
+    found, model = clean_rows(rows, SubspaceModel.empty("exact", WIDTH), threshold)
+    write_versions(spark, [model.with_counters(batch_id=0)], "clean-training", f"{run_dir(spark, 'clean-training')}/models")
+    return found.select("point_id", "batch_id", "score", "dropped_round")
+
+
 def training_gram(spark: SparkSession, folder: str) -> DataFrame:
     """Gram matrix of the unit training vectors, one row per (i, j)."""
     return gram_long(training_rows(spark, folder), width=WIDTH)
@@ -347,6 +360,21 @@ def replay_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_metrics(spark, tables)
 
 
+def replay_per_host(spark: SparkSession, folder: str, threshold: float = REPLAY_THRESHOLD) -> DataFrame:
+    """Judge each machine's readings against its own normal behaviour, not the fleet's.
+
+    Readings of machines without a model yet go to a quarantine table; the final models,
+    one for each machine, are written beside the results.
+    """
+    path = run_dir(spark, "host-models")
+    rows = valid_points(points(spark, folder)).where("host is not null").select("point_id", "batch_id", "role", "host", "features")
+    k, l = default_sizes(WIDTH)
+    found, models = replay_by_key(rows, f"{path}/work", key="host", id_col="point_id", width=WIDTH, k=k, l=l, threshold=threshold)
+    found.where("score is null").select("point_id", "host", "batch_id", F.lit(UNTRAINED).alias("reason")).write.parquet(f"{path}/quarantine")
+    models.select(F.col("key").alias("host"), "state", "basis").write.parquet(f"{path}/models")
+    return threshold_split(found.where("score is not null"), threshold)
+
+
 # -- reports on the frozen model -------------------------------------------------------------
 
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
