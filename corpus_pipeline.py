@@ -9,23 +9,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sketchwatch.llm import bytepairs, decontaminate, lines, neardup, toxicity
 from sketchwatch.plans.workspace import run_dir
 
 
+def _row() -> Column:
+    """Tells rows apart by id and text, so that verdicts also reach documents without an id."""
+    return F.xxhash64("doc_id", F.xxhash64("text"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Texts under the keys of their rows, for operators that return ids."""
+    return docs.select(_row().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't in ``rejected``; those with a null id stay."""
-    ids = rejected.where("doc_id is not null").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["gone"], "left_anti")
+    """Documents whose row isn't among the keys ``gone`` of ``rejected``."""
+    return docs.join(rejected.select("gone").distinct(), _row() == F.col("gone"), "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity grammar doesn't reject."""
+    """Documents that the toxicity grammar doesn't reject. Null and empty texts stay."""
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, toxicity.score(docs, model).where(F.col("score") >= toxicity.THRESHOLD))
+    scored = toxicity.score(_by_row(docs), model)
+    return _without(docs, scored.where(F.col("score") >= toxicity.THRESHOLD).select(F.col("doc_id").alias("gone")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,14 +47,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each class of near-equal texts."""
-    return _without(docs, neardup.classes(docs).where(~F.col("first")))
+    """The first document of each class of near-equal texts; of equal texts without an id, one."""
+    others = neardup.classes(docs).where(~F.col("first")).select(F.xxhash64("doc_id", "print").alias("gone"))
+    kept = _without(docs, others)
+    return kept.where("doc_id is not null").unionByName(kept.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("items") > 0))
+    """Documents that hold no passage of a benchmark item. Null and empty texts stay."""
+    found = decontaminate.find_passages(_by_row(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.where(F.size("items") > 0).select(F.col("doc_id").alias("gone")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

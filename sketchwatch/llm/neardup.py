@@ -291,7 +291,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    """The document's id. Rows without one get it from their text, so that unlike texts stay apart; it comes after others."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), from_text)
 
 
 def classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -299,9 +301,10 @@ def classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     Equal texts are always of one class; ``n_links`` counts the other texts that a text
     was found similar to. ``first`` marks the row that stands for its class; of rows
-    that repeat its id and text, all are marked. Null texts and texts without words are
-    classes of their own. Rows with null id count as one id after all others. An id
-    should belong to one text; other columns are ignored.
+    that repeat its id and text, all are marked. Texts without words, null ones included,
+    are alike only if equal. Rows without an id count by their text and come after all
+    others. Texts of any length are compared whole. An id should belong to one text; other
+    columns are ignored.
     """
     keyed = documents.select(_id().alias("id"), F.xxhash64("text").alias("print"), "text")
     signed = keyed.mapInPandas(_sign, "id long, print long, bands array<long>, size long")
@@ -320,7 +323,7 @@ def classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     roots = components(roots.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")).union(more))
     links = alike.union(more).select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
     degree = links.select(F.explode(F.array("id", "pivot")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
-    known = texts.where(F.size("bands") > 0).join(roots, "id", "left").join(degree, "id", "left").select(
+    known = texts.join(roots, "id", "left").join(degree, "id", "left").select(
         F.col("print").alias("of"), F.coalesce("root", "id").alias("root"), "n_links")
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _id().alias("id"), F.xxhash64("text").alias("print"))
     class_id = F.coalesce("root", "id")
