@@ -60,6 +60,17 @@ def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return scores.select("point_id", "score").join(cur, "point_id", "inner")
 
 
+def flag_rates(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: labelled incidents and normal readings among the verdicts (``n_pos``, ``n_neg``) and the share
+    of each that is flagged (``tpr``, ``fpr``; null if there are none). Readings without a label in force don't count."""
+    cur = current_labels(labels).select("point_id", "is_anomaly")
+    true, false = F.col("is_anomaly"), ~F.col("is_anomaly")
+    counts = verdicts.select("point_id", "is_outlier").join(cur, "point_id").agg(
+        F.count_if(true).alias("n_pos"), F.count_if(false).alias("n_neg"),
+        F.count_if(true & F.col("is_outlier")).alias("hits"), F.count_if(false & F.col("is_outlier")).alias("alarms"))
+    return counts.select("n_pos", "n_neg", F.try_divide("hits", "n_pos").alias("tpr"), F.try_divide("alarms", "n_neg").alias("fpr"))
+
+
 def auc(labelled: DataFrame) -> DataFrame:
     """Share of (incident, normal) pairs where the incident scores higher, ties half.
 

@@ -21,7 +21,7 @@ from ..operators.cleaning import clean_rows
 from ..operators.fleet import replay_by_key
 from ..operators.gram import keyed_products, gram_long
 from ..operators.iterative import subspace_eigenpairs
-from ..operators.labels import auc, best_f1_threshold, labelled_scores, precision_recall_at
+from ..operators.labels import auc, best_f1_threshold, flag_rates, labelled_scores, precision_recall_at
 from ..operators.reports import (alert_streaks, approx_quantiles, daily_host_summary, duplicate_ids,
                                  late_arrivals, outlier_rates, score_buckets, threshold_counts,
                                  top_scores, trailing_means)
@@ -48,6 +48,7 @@ FROZEN_TRAIN_BATCHES = (0, 1, 2, 3)
 REPLAY_THRESHOLD = 0.7
 SAVED_MODEL_THRESHOLD = 0.5
 PERCENTAGE = 0.05
+ROC_FRACTIONS = (0.01, 0.05, 0.1, 0.2, 0.333)
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +348,18 @@ def replay_percentage(spark: SparkSession, folder: str) -> DataFrame:
     return res.select("point_id", "batch_id", "score", "score_rank", "is_outlier")
 
 
+def roc_by_fraction(spark: SparkSession, folder: str, fractions=ROC_FRACTIONS) -> DataFrame:
+    """How well percentage mode finds labelled incidents at each outlier fraction.
+
+    Each fraction is a full replay of its own, as a run learns only from what it calls normal.
+    """
+    rows = []
+    for fraction in fractions:
+        found, _ = replay_detector(spark, folder, threshold=None, fraction=fraction, run_name=f"roc-{fraction}")
+        rows.append((float(fraction), *flag_rates(found, labels(spark, folder)).first()))
+    return spark.createDataFrame(rows, "fraction double, n_pos bigint, n_neg bigint, tpr double, fpr double")
+
+
 def resume_replay(spark: SparkSession, folder: str, run_name: str = FLEET_RUN) -> DataFrame:
     """Load the run's version in force and continue with the batches after it."""
     start = saved_model(spark, folder, run_name)
