@@ -88,8 +88,8 @@ def gram_partials(batches, *, features: str, width: int, key: str | None,
     against each basis of a list.
     ``right`` (width x p) turns the product into ``Y' (Y right)``; otherwise the
     result is ``Y'Y``. Output: for each key seen by the partition, key (bigint),
-    n (bigint, rows summed) and the flattened matrix in blocks of ``BLOCK_CELLS``
-    values, numbered from 0.
+    n (bigint, rows summed), gap (double, how close any score came to ``max_score``)
+    and the flattened matrix in blocks of ``BLOCK_CELLS`` values, numbered from 0.
     """
     acc: dict = {}
     for batch in in_slices(batches, width):
@@ -101,46 +101,49 @@ def gram_partials(batches, *, features: str, width: int, key: str | None,
             keys = batch.column(key).to_numpy(zero_copy_only=False).astype(np.int64)
             groups = _key_groups(keys)
         for k, idx in groups:
-            yk = y[idx]
+            yk, gap = y[idx], np.inf
             if basis_by_key is not None:
                 basis = basis_by_key.get(int(k))
                 if basis is None:
                     continue
                 for own in basis if isinstance(basis, list) else [basis]:
-                    yk = yk[residual_scores(yk, own) < max_score]
-            if yk.shape[0] == 0:
-                continue
+                    scores = residual_scores(yk, own)
+                    gap = np.abs(scores - max_score).min(initial=gap)
+                    yk = yk[scores < max_score]
             prod = yk.T @ yk if right is None else yk.T @ (yk @ right)
             if k in acc:
                 acc[k][0] += yk.shape[0]
-                acc[k][1] += prod
+                acc[k][1] = min(acc[k][1], gap)
+                acc[k][2] += prod
             else:
-                acc[k] = [yk.shape[0], prod]
+                acc[k] = [yk.shape[0], gap, prod]
     if acc:
-        blocks = [(k, block, total[0], cells) for k, total in acc.items()
-                  for block, cells in enumerate(np.split(total[1].ravel(), range(BLOCK_CELLS, total[1].size, BLOCK_CELLS)))]
+        blocks = [(k, block, n, gap, cells) for k, (n, gap, total) in acc.items()
+                  for block, cells in enumerate(np.split(total.ravel(), range(BLOCK_CELLS, total.size, BLOCK_CELLS)))]
         yield block_rows(blocks)
 
 
 def block_rows(blocks: list[tuple]) -> pa.RecordBatch:
-    keys, numbers, counts, cells = zip(*blocks)
+    keys, numbers, counts, gaps, cells = zip(*blocks)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array(keys, dtype=np.int64)), pa.array(numbers, pa.int32()), pa.array(np.array(counts, dtype=np.int64)),
-         pa.array(cells, type=pa.list_(pa.float64()))], names=["key", "block", "n", "values"])
+         pa.array(gaps, pa.float64()), pa.array(cells, type=pa.list_(pa.float64()))],
+        names=["key", "block", "n", "gap", "values"])
 
 
 def add_blocks(batches):
     """Sum of the partial sums of each (key, block) in a partition."""
     acc: dict = {}
     for batch in batches:
-        names = (batch.column(name).to_pylist() for name in ("key", "block", "n"))
-        for k, block, n, values in zip(*names, batch.column("values")):
+        names = (batch.column(name).to_pylist() for name in ("key", "block", "n", "gap"))
+        for k, block, n, gap, values in zip(*names, batch.column("values")):
             cells = values.values.to_numpy()
             if (k, block) in acc:
                 acc[k, block][0] += n
-                acc[k, block][1] += cells
+                acc[k, block][1] = min(acc[k, block][1], gap)
+                acc[k, block][2] += cells
             else:
-                acc[k, block] = [n, cells.copy()]
+                acc[k, block] = [n, gap, cells.copy()]
     if acc:
         yield block_rows([(*at, *total) for at, total in acc.items()])
 

@@ -8,6 +8,7 @@ a hot key costs no more than any other because rows are never grouped by key.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.kernels import BLOCK_CELLS, add_blocks, gram_partials
 
-_PARTIAL_SCHEMA = "key bigint, block int, n bigint, values array<double>"
+_PARTIAL_SCHEMA = "key bigint, block int, n bigint, gap double, values array<double>"
 
 # While partitions x keys x matrix cells stay below this many numbers, the Spark
 # driver adds the partials itself, which saves a shuffle for each small batch; beyond
@@ -26,9 +27,13 @@ DIRECT_SUM_MAX_CELLS = 500_000
 
 @dataclass(frozen=True)
 class GramSum:
-    """Row count and summed product matrix of one key."""
+    """Row count and summed product matrix of one key.
+
+    ``gap`` tells how close any row's score came to the limit that chose the rows.
+    """
     n: int
     matrix: np.ndarray
+    gap: float = math.inf
 
 
 def keyed_products(df: DataFrame, *, features: str = "features", width: int,
@@ -42,7 +47,8 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
     ``indices`` and ``values`` for sparse rows. With ``normalize`` each row is scaled
     to unit length first. ``basis_by_key`` and ``max_score`` restrict each key to rows
     scoring below ``max_score`` against that key's basis, or each of its bases if it
-    has a list. Returns {key: GramSum}; keys without rows are absent.
+    has a list. Returns {key: GramSum}; keys without rows are absent, and those whose
+    rows all score too high have ``n`` = 0.
 
     ``max_partitions`` is an upper bound on the partitions of ``df`` when the
     caller knows one (a filter over a table whose partitions it has counted);
@@ -64,12 +70,14 @@ def keyed_products(df: DataFrame, *, features: str = "features", width: int,
     if keys is None or parts * keys * shape[0] * shape[1] > DIRECT_SUM_MAX_CELLS:
         partials = partials.repartition("key", "block").mapInArrow(add_blocks, _PARTIAL_SCHEMA)
     found = partials.toArrow()
-    counts, sums = {}, {}
-    for k, block, n, values in zip(*(found.column(name).to_pylist() for name in ("key", "block", "n")), found.column("values")):
+    counts, sums, gaps = {}, {}, {}
+    small = (found.column(name).to_pylist() for name in ("key", "block", "n", "gap"))
+    for k, block, n, gap, values in zip(*small, found.column("values")):
         total = sums.setdefault(k, np.zeros(shape[0] * shape[1]))
         total[block * BLOCK_CELLS:(block + 1) * BLOCK_CELLS] += values.values.to_numpy()
         counts[k] = counts.get(k, 0) + (n if block == 0 else 0)
-    return {k: GramSum(counts[k], total.reshape(shape)) for k, total in sums.items()}
+        gaps[k] = min(gaps.get(k, math.inf), gap)
+    return {k: GramSum(counts[k], total.reshape(shape), gaps[k]) for k, total in sums.items()}
 
 
 def gram_matrix(df: DataFrame, *, features: str = "features", width: int,

@@ -115,6 +115,16 @@ def basis_from(vals: np.ndarray, vecs: np.ndarray, k: int) -> np.ndarray:
     return vecs[:, keep].T.copy()
 
 
+def turn(a: np.ndarray, b: np.ndarray) -> float:
+    """Sine of the largest angle between the spans of two sets of orthonormal rows.
+
+    No unit row's distance from one span differs from that to the other by more.
+    """
+    if a.shape != b.shape:
+        return 1.0
+    return float(np.linalg.norm(b - (b @ a.T) @ a, 2)) if a.size else 0.0
+
+
 def shrink(vals: np.ndarray, vecs: np.ndarray, l: int) -> np.ndarray:
     """Frequent Directions shrink: rows ``sqrt(lambda_i - lambda_l) u_i``, i = 1..l.
     Missing eigenvalues count as zero."""

@@ -6,9 +6,11 @@ all of them). Data batches are taken in ascending order; within a batch the
 training rows are folded in first, then the monitor rows are scored with the
 model as it stands and their normal rows are folded in.
 
-The model is one global sequence, so batches are solved one after another, but
-each batch costs a single distributed pass: its monitor rows are scored inside
-the tasks and only the ``m x m`` Gram matrix of the normal rows comes back.
+The model is one global sequence, so batches are solved one after another. Their
+monitor rows are scored inside the tasks, and only the ``m x m`` Gram matrix of
+each batch's normal rows comes back. With a threshold, one pass serves several
+batches (see :class:`SharedPass`): the model seldom turns far enough between them
+to change which rows are normal.
 Outputs of all batches of the micro-batch are then written in one job, scored
 with the basis each batch saw, and the model versions are committed last:
 
@@ -16,7 +18,7 @@ with the basis each batch saw, and the model versions are committed last:
    instead staged as a table partitioned by batch, so each pass reads only its
    batch);
 2. one pass for the Gram matrices of every batch's training rows;
-3. per batch, one pass for the Gram matrix of its normal monitor rows;
+3. passes for the Gram matrices of the batches' normal monitor rows;
 4. one pass writing scored results (and sinks), partitioned by batch, and the
    batch log with per-batch counts and timings;
 5. commit the model versions.
@@ -33,15 +35,16 @@ import time
 from dataclasses import dataclass, field, replace
 from typing import Callable
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.gram import keyed_products
+from ..operators.gram import GramSum, keyed_products
 from ..operators.iterative import range_finder_fold, subspace_eigenpairs
 from ..operators.score import normal_count, percentage_split, rank_within, residual_score, threshold_split
-from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, UPDATES
+from ..operators.update import SubspaceModel, fold_gram, fold_spectrum, turn, UPDATES
 from ..sources.models import load_in_force, read_versions, write_versions
 from .workspace import exists
 
@@ -118,8 +121,9 @@ class DetectorTables:
 
 Sink = Callable[[DataFrame, dict, int], None]
 
-# One row per data batch: its rows by role, the update count after it, and for
-# monitored batches the sequence number, outliers and seconds spent.
+# One row per data batch: its rows by role, the update count after it, for
+# monitored batches the sequence number, outliers and seconds spent, and the leading
+# eigenvalues and squared mass of the state that it left.
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_train", T.LongType()),
@@ -128,12 +132,20 @@ BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("detect_seq", T.LongType()),
     T.StructField("n_outliers", T.LongType()),
     T.StructField("duration_s", T.DoubleType()),
+    T.StructField("eigenvalues", T.ArrayType(T.DoubleType())),
+    T.StructField("sketch_trace", T.DoubleType()),
 ])
 
 # Micro-batches with more rows than this, over several batches, are staged as
 # a table partitioned by batch instead of being cached.
 STAGE_MIN_ROWS = 5_000_000
 
+# Cells of all Gram matrices that one pass may bring back.
+SHARED_PASS_CELLS = 16_000_000
+
+# Rounding error allowed for when scores against two bases are compared.
+SCORE_ERROR = 1e-9
+
 # Rows per task when writing outputs.
 ROWS_PER_WRITE_TASK = 1_000_000
 
@@ -153,6 +165,25 @@ def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
      .partitionBy(*by).parquet(path))
 
 
+@dataclass
+class SharedPass:
+    """Gram sums of the normal rows of several batches, all scored against ``basis``.
+
+    Against another basis no score differs by more than the turn between the two. So a
+    batch's sums also hold for a later model, unless a row's score lies that close to
+    the threshold. They are then the same sums that a pass of its own would give.
+    """
+    basis: np.ndarray
+    sums: dict[int, GramSum]
+    seconds: float
+    served: list[int] = field(default_factory=list)
+
+    def holds(self, batch: int, basis: np.ndarray) -> bool:
+        if batch not in self.sums:
+            return False
+        return basis is self.basis or turn(self.basis, basis) + SCORE_ERROR < self.sums[batch].gap
+
+
 @dataclass
 class Detector:
     """Stateful driver of the detector over successive micro-batches.
@@ -243,7 +274,8 @@ class Detector:
                                          key=bcol, normalize=True, max_partitions=self._parts)
 
         versions, bases, seqs, untrained, log = [], {}, {}, [], {}
-        for b in batches:
+        passes: list[SharedPass] = []
+        for at, b in enumerate(batches):
             t0 = time.perf_counter()
             n_train = counts[b].get(TRAIN, 0)
             n_mon = counts[b].get(MONITOR, 0)
@@ -257,13 +289,31 @@ class Detector:
                     model = model.with_counters(detect_seq=model.detect_seq + 1)
                     bases[b] = model.basis
                     seqs[b] = seq = model.detect_seq
-                    model, n_out = self._learn_from_monitor(model, monitor.where(F.col(bcol) == b),
-                                                            b, n_mon)
+                    if cfg.threshold is not None and not self._uses_passes():
+                        if not passes or not passes[-1].holds(b, model.basis):
+                            ahead = [x for x in batches[at:] if counts[x].get(MONITOR)]
+                            passes.append(self._shared_pass(monitor, model.basis, ahead, passes))
+                            t0 += passes[-1].seconds
+                        passes[-1].served.append(b)
+                        normal = passes[-1].sums[b]
+                        n_out = n_mon - normal.n
+                        if normal.n:
+                            model = fold_gram(model, normal.matrix)
+                    else:
+                        model, n_out = self._learn_from_monitor(model, monitor.where(F.col(bcol) == b),
+                                                                b, n_mon)
             if model.trained:
                 model = model.with_counters(batch_id=b if model.batch_id is None else max(b, model.batch_id))
                 versions.append(model)
             log[b] = [b, n_train, n_mon, model.n_updates, seq, n_out,
-                      time.perf_counter() - t0 if seq is not None else None]
+                      time.perf_counter() - t0 if seq is not None else None,
+                      [float(x) for x in model.eigenvalues[:model.l]],
+                      None if model.state is None else float(np.square(model.state).sum())]
+
+        for one in passes:
+            rows = sum(counts[b][MONITOR] for b in one.served)
+            for b in one.served:
+                log[b][6] += one.seconds * counts[b][MONITOR] / rows
 
         t_out = time.perf_counter()
         if bases:
@@ -281,7 +331,7 @@ class Detector:
             log[b][6] += out_seconds * log[b][2] / scored_rows
         _overwrite_partitions(spark.createDataFrame(list(log.values()), BATCH_LOG_SCHEMA)
                               .withColumn("epoch", F.lit(epoch)).coalesce(1),
-                              self.tables.batches, "batch_id", "epoch")
+                              self.tables.batches, "epoch")
         if self.after_outputs is not None:
             self.after_outputs(epoch, batches)
         latest = {version.batch_id: version for version in versions}
@@ -315,25 +365,29 @@ class Detector:
             return model
         return fold_spectrum(model, vals, vecs)
 
+    def _shared_pass(self, monitor: DataFrame, basis: np.ndarray, ahead: list[int],
+                     earlier: list[SharedPass]) -> SharedPass:
+        """Sum the normal rows of the next batches, twice as many as the last pass served.
+
+        So all passes together read no more than about twice the rows.
+        """
+        cfg = self.config
+        t0 = time.perf_counter()
+        reach = 2 * len(earlier[-1].served) if earlier else 1
+        ahead = ahead[:max(1, min(reach, SHARED_PASS_CELLS // cfg.width ** 2))]
+        sums = keyed_products(monitor.where(F.col(cfg.batch_col).isin(ahead)), features=cfg.features,
+                              width=cfg.width, key=cfg.batch_col, normalize=True,
+                              basis_by_key=dict.fromkeys(ahead, basis), max_score=cfg.threshold,
+                              max_partitions=self._parts)
+        return SharedPass(basis, sums, time.perf_counter() - t0)
+
     def _learn_from_monitor(self, model: SubspaceModel, rows: DataFrame, b: int, n: int):
         cfg = self.config
         if cfg.threshold is not None:
-            if self._uses_passes():
-                normal = residual_score(rows, model.basis, features=cfg.features,
-                                        width=cfg.width).where(F.col("score") < cfg.threshold)
-                normal = normal.drop("score")
-                n_normal = None
-            else:
-                res = keyed_products(rows, features=cfg.features, width=cfg.width,
-                                     key=cfg.batch_col, normalize=True,
-                                     basis_by_key={b: model.basis}, max_score=cfg.threshold,
-                                     max_partitions=self._parts)
-                gram = res.get(b)
-                n_normal = 0 if gram is None else gram.n
-                n_out = n - n_normal
-                if n_normal:
-                    model = fold_gram(model, gram.matrix)
-                return model, n_out
+            normal = residual_score(rows, model.basis, features=cfg.features,
+                                    width=cfg.width).where(F.col("score") < cfg.threshold)
+            normal = normal.drop("score")
+            n_normal = None
         else:
             n_normal = normal_count(n, cfg.fraction)
             scored = residual_score(rows, model.basis, features=cfg.features, width=cfg.width)
@@ -397,14 +451,13 @@ def read_results(spark: SparkSession, tables: DetectorTables, batch_col: str = "
 
 def training_log(spark: SparkSession, tables: DetectorTables) -> DataFrame:
     """Per batch that folded training rows: its row count, update count, the
-    leading eigenvalues of the decomposed matrix and the squared mass of the new sketch."""
-    log = (spark.read.parquet(tables.batches).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-           .where(F.col("n_train") > 0))
-    versions = read_versions(spark, tables.models)
-    return log.join(versions.select("batch_id", "l", "eigenvalues", "state"), "batch_id").select(
-        "batch_id", F.col("n_train").alias("n_rows"), "n_updates",
-        F.slice("eigenvalues", 1, F.col("l")).alias("eigenvalues"),
-        F.aggregate(F.flatten("state"), F.lit(0.0), lambda a, x: a + x * x).alias("sketch_trace"))
+    leading eigenvalues of the decomposed matrix and the squared mass of the new sketch.
+
+    Late training rows of a batch are an update of their own and have their own row.
+    """
+    return (spark.read.parquet(tables.batches).where(F.col("n_train") > 0)
+            .select(F.col("batch_id").cast("bigint").alias("batch_id"), F.col("n_train").alias("n_rows"),
+                    "n_updates", "eigenvalues", "sketch_trace"))
 
 
 def read_metrics(spark: SparkSession, tables: DetectorTables) -> DataFrame:

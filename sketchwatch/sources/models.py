@@ -129,9 +129,9 @@ def version_row(model: SubspaceModel, run_name: str, written_at: _dt.datetime) -
 
 def write_versions(spark: SparkSession, models: list[SubspaceModel], run_name: str,
                    path: str, epoch: int = 0) -> None:
-    """Commit model versions, one partition per batch and micro-batch (``epoch``).
+    """Commit model versions, one partition per micro-batch (``epoch``).
 
-    A replayed micro-batch replaces only its own versions.
+    A replayed micro-batch replaces its own versions and no others.
     """
     if not models:
         return
@@ -139,7 +139,7 @@ def write_versions(spark: SparkSession, models: list[SubspaceModel], run_name: s
     rows = [version_row(mdl, run_name, now) for mdl in models]
     (spark.createDataFrame(rows, MODEL_SCHEMA).withColumn("epoch", F.lit(epoch)).coalesce(1)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "epoch").parquet(path))
+     .partitionBy("epoch").parquet(path))
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
