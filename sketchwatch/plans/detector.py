@@ -150,14 +150,16 @@ SCORE_ERROR = 1e-9
 ROWS_PER_WRITE_TASK = 1_000_000
 
 
-def _spread(df: DataFrame, n_rows: int, keys: list[str]) -> DataFrame:
-    """Partition for writing: one task for small outputs; otherwise contiguous
-    ranges of (batch, id), so each batch lands in few files and a hot batch is
-    split over many tasks."""
-    parts = max(1, math.ceil(n_rows / ROWS_PER_WRITE_TASK))
-    if parts == 1:
+def _spread(df: DataFrame, n_rows: int, n_batches: int, keys: list[str]) -> DataFrame:
+    """Partition for writing: small outputs by batch, with one file for each;
+    otherwise contiguous ranges of (batch, id), so each batch lands in few files
+    and a hot batch is split over many tasks."""
+    parts = math.ceil(n_rows / ROWS_PER_WRITE_TASK)
+    if parts > 1:
+        return df.repartitionByRange(parts, *keys)
+    if n_batches == 1:
         return df.coalesce(1)
-    return df.repartitionByRange(parts, *keys)
+    return df.repartition(min(n_batches, df.sparkSession.sparkContext.defaultParallelism), keys[0])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
@@ -258,7 +260,7 @@ class Detector:
             # Many large batches: write them partitioned by batch so each batch's
             # pass reads only its own files, and cut the lineage there.
             path = self.tables.staged(epoch)
-            (_spread(deduped, total_rows, [bcol, *cfg.id_cols])
+            (_spread(deduped, total_rows, len(counts), [bcol, *cfg.id_cols])
              .write.mode("overwrite").partitionBy(bcol).parquet(path))
             staged = spark.read.parquet(path).withColumn(bcol, F.col(bcol).cast("bigint"))
         batches = sorted(counts)
@@ -430,7 +432,7 @@ class Detector:
                                       tie_break=list(cfg.id_cols),
                                       max_group_rows=cfg.max_window_group_rows,
                                       group_sizes=sizes)
-        scored = _spread(scored.drop(cfg.role_col), n_rows, [cfg.batch_col, *cfg.id_cols])
+        scored = _spread(scored.drop(cfg.role_col), n_rows, len(bases), [cfg.batch_col, *cfg.id_cols])
         # One partition for each batch and micro-batch: late rows add to a batch's results,
         # and a replayed micro-batch replaces only its own.
         _overwrite_partitions(scored.withColumn("epoch", F.lit(epoch)), self.tables.results,
