@@ -1,7 +1,7 @@
 """Jobs over landing lines, stored matrices, model versions and launcher requests.
 
 Each job takes a SparkSession and the folder holding the tables and returns a
-DataFrame; none keeps state.
+DataFrame. Only the current-label table is kept from one delivery to the next.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.labels import current_labels, label_conflicts
+from ..operators.labels import label_conflicts, merge_labels
 from ..sources import lines as L
 from ..sources import matrices as M
 from ..sources.launch import validate_args
 from ..sources.models import audit_versions, counted_versions, versions_in_force
 from ..sources.points import table
+from .workspace import numbered_outputs, run_dir
 
 
 def vector_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +107,28 @@ def launch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return validate_args(table(spark, folder, "launch_requests"))
 
 
+def update_label_table(labels: DataFrame, path: str, delivery: int) -> DataFrame:
+    """Merge a delivery of labels into the current-label table at ``path`` and return the table.
+
+    Each delivery writes the version of its number from the newest one before it. So
+    a delivery that is merged again after a failure counts no label twice.
+    """
+    spark = labels.sparkSession
+    earlier = [v for v in numbered_outputs(spark, path, "version") if v < delivery]
+    current = spark.read.parquet(f"{path}/version={earlier[-1]}") if earlier else None
+    merge_labels(current, labels).write.mode("overwrite").parquet(f"{path}/version={delivery}")
+    return spark.read.parquet(f"{path}/version={delivery}")
+
+
 def current_point_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return current_labels(table(spark, folder, "point_labels"))
+    """The label in force of each reading, after merging the labels week by week as they were given."""
+    labels = table(spark, folder, "point_labels")
+    week = F.coalesce(F.floor(F.unix_seconds("labeled_at") / (7 * 86400)), F.lit(0))
+    path = run_dir(spark, "current-labels")
+    current = merge_labels(None, labels.limit(0))
+    for (number,) in labels.select(week).distinct().sort(week).collect():
+        current = update_label_table(labels.where(week == number), path, number)
+    return current
 
 
 def point_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:

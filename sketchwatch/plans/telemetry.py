@@ -27,7 +27,7 @@ from ..operators.reports import (alert_streaks, approx_quantiles, daily_host_sum
                                  top_scores, trailing_means)
 from ..operators.score import (approx_percentage_split, percentage_split, rank_within, residual_score,
                                threshold_split, top_residual_features)
-from ..operators.update import SubspaceModel, default_sizes, fold_gram, fold_spectrum, top_eigenpairs
+from ..operators.update import SubspaceModel, default_sizes, fold_gram, fold_spectrum, top_eigenpairs, UPDATES
 from ..sources.models import require_in_force, versions_in_force, load_in_force, write_versions
 from ..sources.points import TELEMETRY_WIDTH, invalid_reason, table, valid_points, valid_feature_rows
 from .detector import UNTRAINED, Detector, DetectorConfig, DetectorTables, read_metrics, read_results
@@ -235,8 +235,10 @@ def percentage_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Saved-model scores of monitor rows; the top share of each batch flagged by exact rank."""
     model = saved_model(spark, folder)
     pts = valid_feature_rows(points(spark, folder), role="monitor").select("point_id", "batch_id", "features")
+    # Counted before scoring, so that no row is scored twice.
+    sizes = {(r["batch_id"],): r["count"] for r in pts.groupBy("batch_id").count().collect()}
     scored = residual_score(pts, model.basis, width=WIDTH)
-    return percentage_split(scored, PERCENTAGE, keys=["batch_id"], tie_break=["point_id"]).select(
+    return percentage_split(scored, PERCENTAGE, keys=["batch_id"], tie_break=["point_id"], group_sizes=sizes).select(
         "point_id", "batch_id", "score", "score_rank", "is_outlier")
 
 
@@ -573,8 +575,7 @@ def latency_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds per monitored batch and rows per second for each update mode, in
     threshold and in percentage mode, measured on full replays of the feed."""
     import time
-    runs = [(u, m) for u in ("exact", "deterministic", "randomized") for m in ("threshold", "percentage")]
-    runs.append(("distributed", "threshold"))
+    runs = [(u, m) for u in UPDATES for m in ("threshold", "percentage")]
     out = []
     for update, method in runs:
         t0 = time.perf_counter()

@@ -6,6 +6,7 @@ import itertools
 import pytest
 
 from sketchwatch.operators.labels import auc, best_f1_threshold, current_labels, label_conflicts
+from sketchwatch.plans.catalog import update_label_table
 from sketchwatch.sources.launch import validate_args
 
 GOOD = ["/in/train", "/in/mon", "/out/n/", "/out/o/", "5", "0.5", "T", "D", "hdfs://nn:9000", "S"]
@@ -75,3 +76,17 @@ def test_auc_and_best_f1_against_brute_force(spark):
         cands.append((-(2 * p * rc / (p + rc) if p + rc else 0), t))
     f1, t = min(cands)
     assert best["threshold"] == t and best["f1"] == pytest.approx(-f1)
+
+
+def test_label_table_equals_all_labels_at_once(spark, scratch):
+    day = [dt.datetime(2025, 6, d, tzinfo=dt.timezone.utc) for d in range(1, 8)]
+    deliveries = [[(1, True, "ann", day[0]), (2, False, "bo", day[0]), (3, None, "bo", day[1])],
+                  [(1, False, "bo", day[2]), (3, True, "ann", day[2]), (1, True, None, day[2])],
+                  [(2, False, "ann", day[0]), (4, True, "bo", day[6]), (4, True, "bo", day[6])]]
+    schema = "point_id bigint, is_anomaly boolean, labeled_by string, labeled_at timestamp"
+    for number, rows in enumerate(deliveries):
+        merged = update_label_table(spark.createDataFrame(rows, schema), scratch, number)
+    again = update_label_table(spark.createDataFrame(deliveries[-1], schema), scratch, 2)
+    expected = current_labels(spark.createDataFrame(sum(deliveries, []), schema))
+    assert sorted(again.collect()) == sorted(expected.collect())
+    assert merged.columns == expected.columns and again.count() == 4
