@@ -141,15 +141,15 @@ class Counter:
     def count(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Count the phrases of some texts; yields what has to leave the tries."""
         data = _END.join(texts).translate(_FOLD).replace(_END, b" \xff ")
-        at, tail, total = 0, np.zeros(0, dtype=np.int64), 0
+        # The last words of a part begin the next one; their ids may have changed by then.
+        at, tail, total = 0, [], 0
         while at < len(data):
             end = data.find(b" ", at + self.part)
             end = len(data) if end < 0 else end
-            words = data[at:end].split()
-            own = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
-            total += np.count_nonzero(own)
-            ids = np.concatenate([tail, own])
-            tail, at = ids[len(ids) - min(self.size - 1, len(ids)):], end
+            words = tail + data[at:end].split()
+            ids = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+            total += np.count_nonzero(ids[len(tail):])
+            tail, at = words[len(words) - min(self.size - 1, len(words)):], end
             self._add(lang, ids)
             if len(self.known.words) > self.most:
                 yield from self.rest()

@@ -68,6 +68,18 @@ def test_full_tries_lose_no_phrase(rows):
         assert found == plain
 
 
+def test_word_ids_that_start_anew_within_a_text(monkeypatch):
+    monkeypatch.setattr(collocations, "_PART", 200)
+    words = [f"w{i}" for i in range(2_000)]
+    every = np.full(1 << 23, 255, dtype=np.uint8)
+    for size in (1, 2, 3):
+        counter, found = collocations.Counter(size, every if size > 1 else None, vocabulary=110), Counter()
+        for run in [*counter.count("en", [" ".join(words).encode()]), *counter.rest()]:
+            found.update(dict(zip(run["phrase"].to_pylist(), run["n"].to_pylist())))
+        assert size > 1 or found.pop(None) == 2_000
+        assert found == {" ".join(words[i:i + size]): 1 for i in range(len(words) - size + 1)}
+
+
 def test_containers_burst_between_words():
     trie, rng, plain = collocations.Trie(bits=8, size=3, burst=20), np.random.default_rng(1), Counter()
     for _ in range(30):
