@@ -36,7 +36,7 @@ class PointsDetector:
         valid = (checked.where(F.col("reason").isNull()).drop("reason")
                  .withColumn(cfg.role_col, normalized_role(cfg.role_col))
                  .where(F.col(cfg.role_col).isin(*self.roles)))
-        self.detector.process(valid, epoch)
+        self.detector.process(valid, epoch, partitions=batch.rdd.getNumPartitions())
 
 
 def start(stream: DataFrame, tables: DetectorTables, config: DetectorConfig, *, checkpoint: str,
