@@ -1,5 +1,8 @@
 """Small batches start few tasks, and nothing is computed only to be counted."""
 
+import pytest
+
+from sketchwatch.plans import detector
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_results
 from sketchwatch.streaming.points import PointsDetector
 
@@ -29,3 +32,16 @@ def test_a_micro_batch_is_dealt_out_as_its_source(spark, scratch, monkeypatch):
     found = _detector(spark, scratch)
     PointsDetector(found)(_feed(spark).coalesce(2), 0)
     assert cached == [2] and read_results(spark, found.tables).count() == 30
+
+
+@pytest.mark.parametrize("update", ["deterministic", "distributed"])
+def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch, update):
+    bounds = []
+    for module in (detector, detector.subspace_eigenpairs.__globals__):
+        names = module if isinstance(module, dict) else vars(module)
+        sums = names["keyed_products"]
+        monkeypatch.setitem(names, "keyed_products", lambda *a, sums=sums, **kw: bounds.append(kw.get("max_partitions")) or sums(*a, **kw))
+    found = _detector(spark, scratch, update=update, threshold=None, fraction=0.2)
+    found.process(_feed(spark), 0)
+    assert len(bounds) >= 4 and None not in bounds
+    assert read_results(spark, found.tables).where("is_outlier").count() == 6
