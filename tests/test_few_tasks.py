@@ -1,9 +1,12 @@
 """Small batches start few tasks, and nothing is computed only to be counted."""
 
+import datetime as dt
+
 import pytest
 
 from sketchwatch.plans import detector
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_results
+from sketchwatch.streaming.landing import LandingDetector, detector_config
 from sketchwatch.streaming.points import PointsDetector
 
 SCHEMA = "point_id bigint, batch_id bigint, role string, features array<double>"
@@ -45,3 +48,23 @@ def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch
     found.process(_feed(spark), 0)
     assert len(bounds) >= 4 and None not in bounds
     assert read_results(spark, found.tables).where("is_outlier").count() == 6
+
+
+def test_landing_files_are_opened_once(spark, scratch):
+    opened = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            opened.add(batch.num_rows)
+            yield batch
+
+    files = [(f"/landing/{folder}/h/{hour}.txt", folder, "h", dt.datetime(2025, 6, 2, hour), "1 2 3 4 5 6\n1 2 2 4 5 x\n2 2 3 1 5 6")
+             for hour in range(3) for folder in ("train", "monitor")]
+    schema = "file_path string, folder string, host string, landed_at timestamp, text string"
+    found = LandingDetector(Detector(spark, detector_config(width=6, k=2, l=3), DetectorTables(scratch)), width=6)
+    found(spark.createDataFrame(files, schema).mapInArrow(read, schema), 0)
+    found.flush()
+    assert opened.value == len(files)
+    assert read_results(spark, found.detector.tables, "batch_no").count() == 6
+    rejects = spark.read.parquet(found.detector.tables.rejects)
+    assert {r.value for r in rejects.collect()} == {"1 2 2 4 5 x"} and rejects.count() == 6
