@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from sketchwatch.operators import cuts
 from sketchwatch.plans import detector
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_results
 from sketchwatch.streaming.landing import LandingDetector, detector_config
@@ -37,16 +38,16 @@ def test_a_micro_batch_is_dealt_out_as_its_source(spark, scratch, monkeypatch):
     assert cached == [2] and read_results(spark, found.tables).count() == 30
 
 
-@pytest.mark.parametrize("update", ["deterministic", "distributed"])
-def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch, update):
+@pytest.mark.parametrize("update, sums_wanted", [("deterministic", 3), ("distributed", 4)])
+def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch, update, sums_wanted):
     bounds = []
-    for module in (detector, detector.subspace_eigenpairs.__globals__):
+    for module in (detector, cuts, detector.subspace_eigenpairs.__globals__):
         names = module if isinstance(module, dict) else vars(module)
         sums = names["keyed_products"]
         monkeypatch.setitem(names, "keyed_products", lambda *a, sums=sums, **kw: bounds.append(kw.get("max_partitions")) or sums(*a, **kw))
     found = _detector(spark, scratch, update=update, threshold=None, fraction=0.2)
     found.process(_feed(spark), 0)
-    assert len(bounds) >= 4 and None not in bounds
+    assert len(bounds) == sums_wanted and None not in bounds
     assert read_results(spark, found.tables).where("is_outlier").count() == 6
 
 

@@ -1,10 +1,14 @@
 """One pass over several batches gives what a pass for each would; the run's logs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sketchwatch.functions.kernels import residual_scores, unit_rows
+from sketchwatch.operators import cuts
+from sketchwatch.operators.score import normal_count
 from sketchwatch.operators.update import SubspaceModel, fold_gram, turn
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_metrics, read_results, training_log
 
@@ -27,7 +31,7 @@ def _frame(spark, rows):
     return spark.createDataFrame(rows, "point_id bigint, batch_id bigint, role string, features array<double>")
 
 
-def _one_by_one(rows):
+def _one_by_one(rows, fraction=None):
     model, verdicts = SubspaceModel.empty("deterministic", 6, 2, 3), {}
     for b in sorted({r[1] for r in rows}):
         own = [r for r in rows if r[1] == b]
@@ -35,7 +39,8 @@ def _one_by_one(rows):
         if own[0][2] == "monitor":
             scores = residual_scores(y, model.basis)
             verdicts.update({r[0]: s for r, s in zip(own, scores)})
-            y = y[scores < 0.5]
+            # Ids ascend within a batch, so a stable sort breaks ties by them.
+            y = y[scores < 0.5] if fraction is None else y[np.argsort(scores, kind="stable")[:normal_count(len(y), fraction)]]
         if len(y):
             model = fold_gram(model, y.T @ y)
     return verdicts
@@ -59,6 +64,26 @@ def test_same_verdicts_as_one_pass_per_batch(spark, scratch, spread, monkeypatch
         assert len(passes) < 7
 
 
+@pytest.mark.parametrize("fraction, near_rows", [(0.2, 50_000), (0.2, 200), (0.2, 0), (0.0, 50_000), (1.0, 50_000)])
+def test_same_shares_as_one_ranking_per_batch(spark, scratch, fraction, near_rows, monkeypatch):
+    rows = _feed(16, 0.2, seed=4)
+    passes = []
+    shared = Detector._shared_pass
+    monkeypatch.setattr(Detector, "_shared_pass", lambda *args: passes.append(shared(*args)) or passes[-1])
+    monkeypatch.setattr(cuts, "NEAR_ROWS", near_rows)
+    monkeypatch.setattr(cuts, "NEAR_LEAST", 12)
+    tables = DetectorTables(scratch)
+    Detector(spark, replace(CONFIG, threshold=None, fraction=fraction), tables).process(_frame(spark, rows), 0)
+    expected = _one_by_one(rows, fraction)
+    found = read_results(spark, tables).collect()
+    assert {r.point_id for r in found} == expected.keys()
+    for r in found:
+        assert r.score == pytest.approx(expected[r.point_id], abs=1e-9)
+        assert r.is_outlier == (r.score_rank >= normal_count(25, fraction))
+    if near_rows:
+        assert len(passes) < 12 and all(of.near.num_rows <= 12 for one in passes for of in one.sums.values())
+
+
 def test_turn_bounds_every_change_of_score():
     rng = np.random.default_rng(5)
     rows = unit_rows(rng.normal(size=(2000, 6)))
