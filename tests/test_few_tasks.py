@@ -7,7 +7,7 @@ import pytest
 from sketchwatch.operators import cuts
 from sketchwatch.plans import detector
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_results
-from sketchwatch.streaming.landing import LandingDetector, detector_config
+from sketchwatch.streaming.landing import LISTING_TASKS, SPARK_LISTING_TASKS, LandingDetector, detector_config, landing_files
 from sketchwatch.streaming.points import PointsDetector
 
 SCHEMA = "point_id bigint, batch_id bigint, role string, features array<double>"
@@ -69,3 +69,16 @@ def test_landing_files_are_opened_once(spark, scratch):
     assert read_results(spark, found.detector.tables, "batch_no").count() == 6
     rejects = spark.read.parquet(found.detector.tables.rejects)
     assert {r.value for r in rejects.collect()} == {"1 2 2 4 5 x"} and rejects.count() == 6
+
+
+def test_many_landing_files_are_listed_by_few_tasks(spark, scratch):
+    before = spark.conf.get(LISTING_TASKS, SPARK_LISTING_TASKS)
+    try:
+        spark.conf.set(LISTING_TASKS, SPARK_LISTING_TASKS)
+        landing_files(spark, scratch)
+        assert int(spark.conf.get(LISTING_TASKS)) == 2 * spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_TASKS, "77")
+        landing_files(spark, scratch)
+        assert spark.conf.get(LISTING_TASKS) == "77"
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
