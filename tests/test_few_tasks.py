@@ -82,3 +82,11 @@ def test_many_landing_files_are_listed_by_few_tasks(spark, scratch):
         assert spark.conf.get(LISTING_TASKS) == "77"
     finally:
         spark.conf.set(LISTING_TASKS, before)
+
+
+def test_large_outputs_are_written_by_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(detector, "ROWS_PER_WRITE_TASK", 30)
+    cores = spark.sparkContext.defaultParallelism
+    spread = detector._spread(_feed(spark), 40, 4, ["batch_id", "point_id"])
+    assert spread.rdd.getNumPartitions() == min(4, cores) and spread.count() == 40
+    assert detector._spread(_feed(spark), 300, 4, ["batch_id", "point_id"]).rdd.getNumPartitions() == 10
