@@ -38,8 +38,9 @@ def test_a_micro_batch_is_dealt_out_as_its_source(spark, scratch, monkeypatch):
     assert cached == [2] and read_results(spark, found.tables).count() == 30
 
 
-@pytest.mark.parametrize("update, sums_wanted", [("deterministic", 3), ("distributed", 4)])
-def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch, update, sums_wanted):
+@pytest.mark.parametrize("update, widest_shared, sums_wanted", [("deterministic", 64, 3), ("distributed", 64, 3), ("distributed", 5, 4)])
+def test_ranked_batches_are_not_counted_by_partition(spark, scratch, monkeypatch, update, widest_shared, sums_wanted):
+    monkeypatch.setattr(detector, "FULL_BLOCK_MAX_WIDTH", widest_shared)
     bounds = []
     for module in (detector, cuts, detector.subspace_eigenpairs.__globals__):
         names = module if isinstance(module, dict) else vars(module)

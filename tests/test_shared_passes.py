@@ -46,6 +46,20 @@ def _one_by_one(rows, fraction=None):
     return verdicts
 
 
+@pytest.mark.parametrize("fraction", [None, 0.2])
+def test_distributed_updates_share_passes(spark, scratch, fraction, monkeypatch):
+    rows = _feed(16, 0.0, seed=3)
+    passes = []
+    shared = Detector._shared_pass
+    monkeypatch.setattr(Detector, "_shared_pass", lambda *args: passes.append(shared(*args)) or passes[-1])
+    tables = DetectorTables(scratch)
+    config = replace(CONFIG, update="distributed", threshold=None if fraction else 0.5, fraction=fraction)
+    Detector(spark, config, tables).process(_frame(spark, rows), 0)
+    found = {r.point_id: r.score for r in read_results(spark, tables).collect()}
+    assert found == pytest.approx(_one_by_one(rows, fraction), abs=1e-9)
+    assert 0 < len(passes) < 7 and sum(len(one.served) for one in passes) == 14
+
+
 @pytest.mark.parametrize("spread", [0.0, 0.2, 2.0])
 def test_same_verdicts_as_one_pass_per_batch(spark, scratch, spread, monkeypatch):
     rows = _feed(16, spread, seed=3)
