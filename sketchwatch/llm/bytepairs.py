@@ -269,8 +269,8 @@ class Decoder:
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
 
-    def content(self, ids: np.ndarray, most: int = 1 << 20) -> bytes:
-        """Bytes of the ids, ``most`` ids at a time, so that the arrays stay small."""
+    def content(self, ids: np.ndarray, most: int = 1 << 15) -> bytes:
+        """Bytes of the ids, ``most`` ids at a time: the arrays take about 100 bytes for each id."""
         return b"".join([self._content(ids[i:i + most]) for i in range(0, len(ids), most)])
 
     def _content(self, ids: np.ndarray) -> bytes:

@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -218,3 +220,16 @@ def test_empty_tables_give_no_rows(spark, none):
                   decontaminate.find_passages(none, spark.createDataFrame([], "item_id long, text string")),
                   toxicity.score(none, toxicity.fit(none, spark.createDataFrame([], "doc_id long, toxic int")))):
         assert found.count() == 0
+
+
+def test_decoding_many_ids_takes_little_more_memory_than_their_bytes():
+    decoder = bytepairs.Decoder({b"a": 0, b"bcd": 1, "é".encode(): 2})
+    ids = np.tile(np.array([2, 0, 1, 1], dtype=np.int32), 250_000)
+    tracemalloc.start()
+    try:
+        content = decoder.content(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert content == "éabcdbcd".encode() * 250_000
+    assert peak < 4 * len(content)
