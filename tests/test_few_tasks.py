@@ -1,12 +1,14 @@
 """Small batches start few tasks, and nothing is computed only to be counted."""
 
 import datetime as dt
+import glob
 
 import pytest
 
 from sketchwatch.operators import cuts
 from sketchwatch.plans import detector
 from sketchwatch.plans.detector import Detector, DetectorConfig, DetectorTables, read_results
+from sketchwatch.streaming import landing
 from sketchwatch.streaming.landing import LISTING_TASKS, SPARK_LISTING_TASKS, LandingDetector, detector_config, landing_files
 from sketchwatch.streaming.points import PointsDetector
 
@@ -91,3 +93,21 @@ def test_large_outputs_are_written_by_all_cores(spark, monkeypatch):
     spread = detector._spread(_feed(spark), 40, 4, ["batch_id", "point_id"])
     assert spread.rdd.getNumPartitions() == min(4, cores) and spread.count() == 40
     assert detector._spread(_feed(spark), 300, 4, ["batch_id", "point_id"]).rdd.getNumPartitions() == 10
+
+
+def test_many_landing_files_leave_few_files_of_rejects(spark, scratch, monkeypatch):
+    """Each file, read by a task of its own, has a valid and an invalid line, both made up."""
+    cached = []
+    process = Detector._process
+    monkeypatch.setattr(Detector, "_process", lambda self, rows, epoch: (cached.append(rows.rdd.getNumPartitions()), process(self, rows, epoch)))
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(landing, "ROWS_PER_PASS_TASK", 13, raising=False)
+    files = spark.range(0, 40, 1, 40).selectExpr(
+        "concat('/landing/train/host/', id, '.txt') file_path", "'train' folder", "'host' host",
+        "timestamp_seconds(1748822400 + 3600 * (id div 20)) landed_at", f"concat(id, '{' 1' * 15}', '\n', id, ' x') text")
+    body = LandingDetector(Detector(spark, detector_config(), DetectorTables(scratch)))
+    body(files, 0)
+    rejects = f"{body.detector.tables.rejects}/epoch=0"
+    assert spark.read.parquet(rejects).count() == 40
+    assert 0 < len(glob.glob(f"{rejects}/part-*.parquet")) <= cores
+    assert cached == [max(cores, 7)]
